@@ -169,6 +169,22 @@ def gold_from_feeds(customer_rows: DataFrame, profile_lines: DataFrame) -> DataF
     return enrich_customers(customers, profiles)
 
 
+def silver_chain(sales_lines: DataFrame, customer_lines: DataFrame, profile_text: DataFrame) -> dict[str, DataFrame]:
+    """Silver sales, silver customers (after backfill), silver profiles and gold customers.
+
+    The result of one run of every load on empty tables, from raw sales and
+    customer lines and profile lines with text fields.
+    """
+    profiles = type_profiles(profile_text).select("email", "full_name", "state", "birth_date", "phone_number")
+    customers = backfill_customers(silver_customers_from_empty(customer_lines), profiles)
+    return {
+        "sales": clean_sales(bronze_sales_of(sales_lines)),
+        "customers": customers,
+        "profiles": profiles,
+        "gold": enrich_customers(customers, profiles),
+    }
+
+
 # The same cleaning rules in DuckDB SQL, over the landed feeds registered as
 # views purchase_rows, customer_rows and profile_lines. Queries use these
 # fragments as common table expressions to state their expected results.
