@@ -55,7 +55,9 @@ _CANDIDATES = StructType([StructField("key", StringType(), True), StructField("c
 def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-NULL rows, with estimated counts.
 
-    Each task counts its own rows and keeps only its k largest counters,
+    Choose ``k`` well above ``1 / min_share``: the error bound N/(k+1) must
+    be small against the share sought. Each task counts its own rows and
+    keeps only its k largest counters,
     plus its row total. Summed over tasks, an estimate is at most the true
     count and at least the true count minus N/(k+1); keys are reported when
     their estimate reaches ``min_share * N - N/(k+1)``, so no key at the
