@@ -7,10 +7,16 @@ code generation and run on the JVM.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode whitespace: spaces, tabs, line breaks,
-# no-break space and the other Unicode space separators. Spark's own trim
-# only removes the ASCII space.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space (U+2000-U+200A), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space and ideographic space.
+# Spark's own trim only removes the ASCII space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c) -> Column:
@@ -18,8 +24,12 @@ def col_of(c) -> Column:
 
 
 def trim_text(c) -> Column:
-    """Remove surrounding Unicode whitespace; NULL stays NULL, blank becomes ''."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    """Remove surrounding Unicode whitespace; NULL stays NULL, blank becomes ''.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every row.
+    """
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
 
 
 def normal_form(c) -> Column:

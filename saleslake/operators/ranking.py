@@ -14,15 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_order_counts(df: DataFrame, value: str, ranges: int = 256) -> DataFrame:
+def range_cuts(df: DataFrame, values: list[str], ranges: int = 256) -> tuple[int, dict[str, list[float]]]:
+    """Row count and approximate quantile cut points of several columns, in one pass.
+
+    The cut points split each column's values into about ``ranges`` ranges
+    of similar size; there are at most ``ranges - 1`` of them per column.
+    """
+    fractions = [i / ranges for i in range(1, ranges)]
+    row = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.percentile_approx(F.col(v).cast("double"), fractions, 10000).alias(v) for v in values],
+    ).first()
+    return row["_n"], {v: sorted(set(float(c) for c in (row[v] or []) if c is not None)) for v in values}
+
+
+def value_order_counts(df: DataFrame, value: str, ranges: int = 256, cuts: list[float] | None = None) -> DataFrame:
     """Per distinct non-NULL ``value``: rows equal to it, below it and above it.
 
     Returns columns ``value``, ``n_equal``, ``n_below``, ``n_above``.
+    ``cuts`` are range boundaries from :func:`range_cuts`; they are computed
+    here when not given.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n_equal"))
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = counts.agg(F.percentile_approx(F.col(value).cast("double"), fractions, 10000)).first()[0] or []
-    cuts = sorted(set(float(c) for c in cuts if c is not None))
+    if cuts is None:
+        cuts = range_cuts(df.where(F.col(value).isNotNull()), [value], ranges)[1][value]
     if cuts:
         cut_array = F.array(*[F.lit(c) for c in cuts])
         part = F.size(F.filter(cut_array, lambda c: c < F.col(value).cast("double")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions import month_start
-from saleslake.operators.ranking import bucket_score, value_order_counts, with_order_counts
+from saleslake.operators.ranking import bucket_score, range_cuts, value_order_counts, with_order_counts
 from saleslake.plans.cleaning import SILVER_SALES_SQL, bronze_sales_of, clean_sales, trim_sql, ymd_sql
 from saleslake.plans.customers import SNAPSHOT_SQL, cleaned_rows, latest_snapshot
 from saleslake.sources.feeds import customer_rows, purchase_rows
@@ -102,19 +102,30 @@ def spend_summary(sales: DataFrame) -> DataFrame:
 
 
 def rfm(summary: DataFrame, as_of: dt.date = RFM_AS_OF, buckets: int = 5) -> DataFrame:
-    """Recency, frequency and spend scores 1..5 from rank buckets; higher is better."""
+    """Recency, frequency and spend scores 1..5 from rank buckets; higher is better.
+
+    The per-buyer table is checkpointed (written to the shared checkpoint
+    folder) because four jobs read it: one for the counts and cut points of
+    all three measures, one per measure for the ranks.
+    """
+    from saleslake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(summary.sparkSession)
     base = summary.where(F.col("last_purchase").isNotNull()).select(
         "client_id",
         F.datediff(F.lit(as_of), F.col("last_purchase")).cast("int").alias("recency_days"),
         F.col("sales").alias("frequency"),
         F.coalesce(F.col("spend"), F.lit(0.0)).alias("monetary"),
     )
-    n = base.count()
+    base = base.checkpoint()
+    n, cuts = range_cuts(base, ["recency_days", "frequency", "monetary"])
     if n == 0:
         return base.select("*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
-    rec = value_order_counts(base, "recency_days").select("recency_days", F.col("n_above").alias("_r"))
-    freq = value_order_counts(base, "frequency").select("frequency", F.col("n_below").alias("_f"))
-    mon = value_order_counts(base, "monetary").select("monetary", F.col("n_below").alias("_m"))
+    rec = value_order_counts(base, "recency_days", cuts=cuts["recency_days"]).select(
+        "recency_days", F.col("n_above").alias("_r")
+    )
+    freq = value_order_counts(base, "frequency", cuts=cuts["frequency"]).select("frequency", F.col("n_below").alias("_f"))
+    mon = value_order_counts(base, "monetary", cuts=cuts["monetary"]).select("monetary", F.col("n_below").alias("_m"))
     scored = base.join(rec, "recency_days", "left").join(freq, "frequency", "left").join(mon, "monetary", "left")
     return scored.select(
         "client_id",

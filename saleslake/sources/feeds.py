@@ -12,9 +12,23 @@ CUSTOMER_ROWS = "customer_rows"
 PROFILE_LINES = "profile_lines"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than task slots.
+
+    A small feed stored as one file with one row group is read by a single
+    task, which would then run all row-level cleaning alone. Large inputs
+    have far more splits than slots and are returned unchanged, so no
+    shuffle is added where the scan is already parallel.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    """Read one feed table ``<feeds_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet")
+    """Read one feed table ``<feeds_dir>/<name>.parquet``, spread over the task slots."""
+    return spread(spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet"))
 
 
 def purchase_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
