@@ -234,3 +234,30 @@ def start_state_tv_counts(
 def state_tv_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """Running TV sales per state: the sum over all committed batches."""
     return spark.read.parquet(table_path).groupBy("state").agg(F.sum("sales").cast("bigint").alias("total_sales"))
+
+
+def load_new_sales_files(spark: SparkSession, sales_files: str, table_path: str, checkpoint: str) -> None:
+    """Append the cleaned rows of every sales CSV file not loaded before, then stop.
+
+    The stream's checkpoint is the durable record of loaded files, and the
+    file sink commits a batch's rows together with that record, so after
+    any sequence of runs (stopped ones included) every file's rows are in
+    ``table_path`` exactly once. A file with an unparseable price fails its
+    run and stays unrecorded. ``sales_files`` is a glob such as
+    ``<root>/*/*.csv``.
+    """
+    from saleslake.schemas import BRONZE_SALES
+
+    raw = (
+        spark.readStream.schema(BRONZE_SALES)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(sales_files)
+    )
+    query = start_sales_to_silver(raw, table_path, checkpoint, until_caught_up=True)
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()

@@ -104,3 +104,28 @@ def test_stream_customer_snapshot_equals_batch(spark, sf0001, scratch):
     )
     got = Counter(map(tuple, cs.snapshot_view(lake).collect()))
     assert got == Counter(map(tuple, latest_customer_snapshot(spark, sf0001).collect()))
+
+
+def test_incremental_load_takes_each_file_once(spark, scratch):
+    # Made-up sales files arriving in three runs; the third run's file has a bad price at first.
+    base = f"{scratch}/incr-{uuid.uuid4().hex[:8]}"
+    header = "CustomerId,PurchaseDate,Product,Price\n"
+
+    def land(folder, name, body):
+        os.makedirs(f"{base}/land/{folder}", exist_ok=True)
+        with open(f"{base}/land/{folder}/{name}", "w") as f:
+            f.write(header + body)
+
+    def run():
+        ss.load_new_sales_files(spark, f"{base}/land/*/*.csv", f"{base}/silver", f"{base}/loaded")
+        return Counter(map(tuple, spark.read.parquet(f"{base}/silver").collect()))
+
+    land("d1", "a.csv", "1,2022-09-01,TV,$5\n1,2022-09-01,TV,$5\n")
+    land("d2", "a.csv", "2,2022-09-02,TV,6USD\n")
+    first = run()
+    assert sum(first.values()) == 3
+    assert run() == first
+    land("d3", "b.csv", "3,2022-09-03,TV,7usd\n")
+    with pytest.raises(Exception):
+        run()
+    assert Counter(map(tuple, spark.read.parquet(f"{base}/silver").collect())) == first
