@@ -54,10 +54,16 @@ def state_counts(
         .groupBy("client_id", F.year("purchase_date").alias("purchase_year"))
         .agg(F.count(F.lit(1)).alias("sales"))
     )
+    # One aggregate of gold feeds both the birth-year and the state counts.
+    per_client = (
+        gold.where(F.col("client_id").isNotNull())
+        .groupBy("client_id", F.year("birth_date").alias("birth_year"), "state")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
     births = (
-        gold.where(F.col("client_id").isNotNull() & F.col("birth_date").isNotNull())
-        .groupBy("client_id", F.year("birth_date").alias("birth_year"))
-        .agg(F.count(F.lit(1)).alias("gold_rows"))
+        per_client.where(F.col("birth_year").isNotNull())
+        .groupBy("client_id", "birth_year")
+        .agg(F.sum("rows").alias("gold_rows"))
     )
     age = F.col("purchase_year") - F.col("birth_year")
     pairs = (
@@ -66,7 +72,7 @@ def state_counts(
         .groupBy("client_id")
         .agg(F.sum(F.col("sales") * F.col("gold_rows")).alias("pairs"))
     )
-    states = gold.where(F.col("client_id").isNotNull()).groupBy("client_id", "state").agg(F.count(F.lit(1)).alias("rows"))
+    states = per_client.groupBy("client_id", "state").agg(F.sum("rows").alias("rows"))
     return (
         pairs.join(states, "client_id")
         .groupBy("state")
