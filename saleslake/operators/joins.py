@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
     """Non-NULL keys holding at least ``hot_share`` of the rows of ``df``.
 
-    At most ``1 / hot_share`` keys qualify, so the result is small by
-    construction and safe to broadcast.
+    At most ``1 / hot_share`` keys qualify, so the list is small by
+    construction: it is collected once (two short jobs over the key
+    columns) and returned as a local DataFrame that is safe to broadcast.
     """
     keys = list(keys)
     counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
@@ -31,7 +32,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
     cond = F.col("_rows") >= threshold
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return counts.where(cond).select(*keys)
+    hot = counts.where(cond).select(*keys)
+    rows = hot.limit(int(1 / hot_share) + 1).collect()
+    return df.sparkSession.createDataFrame(rows, hot.schema)
 
 
 def skew_join(
