@@ -558,3 +558,5 @@ SELECT CAST(CAST(landed_at AS DATE) - pd AS INTEGER) AS lag_days, count(*) AS li
        count(DISTINCT (src_dir, src_file)) AS files
 FROM d WHERE pd IS NOT NULL GROUP BY 1
 """
+
+SILVER_SALES_ONLY_SQL = f"WITH {SILVER_SALES_SQL} SELECT * FROM silver_sales"

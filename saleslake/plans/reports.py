@@ -213,3 +213,72 @@ counts AS (
 )
 SELECT band, product_name, sales, sales / sum(sales) OVER (PARTITION BY band) AS share FROM counts
 """
+
+
+# Building blocks of the report as jobs of their own --------------------------
+
+
+def product_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Silver sales of the report's product, matched exactly (case-sensitive)."""
+    return _silver_sales(spark, feeds_dir).where(F.col("product_name") == F.lit(TV_REPORT["product"]))
+
+
+def sales_in_report_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Silver sales dated within the report's days, both ends included."""
+    return _silver_sales(spark, feeds_dir).where(
+        F.col("purchase_date").between(F.lit(TV_REPORT["start"]), F.lit(TV_REPORT["end"]))
+    )
+
+
+def buyers_in_age_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sale and gold-row pairs whose calendar-year age is within the report's band."""
+    return buyer_ages(spark, feeds_dir).where(F.col("age").between(TV_REPORT["min_age"], TV_REPORT["max_age"]))
+
+
+def qualifying_purchases(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The report's qualifying (sale, gold row) pairs: client, product and day of each."""
+    p = TV_REPORT
+    return (
+        buyer_ages(spark, feeds_dir)
+        .where(
+            (F.col("product_name") == F.lit(p["product"]))
+            & F.col("purchase_date").between(F.lit(p["start"]), F.lit(p["end"]))
+            & F.col("age").between(p["min_age"], p["max_age"])
+        )
+        .select("client_id", "product_name", "purchase_date")
+    )
+
+
+def tv_state_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The report's twice-joined count for every state, before ordering and the limit."""
+    p = TV_REPORT
+    return state_counts(
+        _silver_sales(spark, feeds_dir), _gold(spark, feeds_dir), p["product"], p["start"], p["end"], p["min_age"], p["max_age"]
+    )
+
+
+def gold_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Gold customers after one run of the chain from empty tables."""
+    return _gold(spark, feeds_dir)
+
+
+PRODUCT_SALES_SQL = f"WITH {CHAIN_SQL} SELECT * FROM silver_sales WHERE product_name = 'TV'"
+
+SALES_IN_REPORT_DAYS_SQL = f"""
+WITH {CHAIN_SQL} SELECT * FROM silver_sales WHERE purchase_date BETWEEN DATE '2022-09-01' AND DATE '2022-09-10'
+"""
+
+BUYERS_IN_AGE_BAND_SQL = f"SELECT * FROM ({BUYER_AGES_SQL}) WHERE age BETWEEN 20 AND 30"
+
+QUALIFYING_PURCHASES_SQL = f"""
+WITH {CHAIN_SQL}
+SELECT s.client_id, s.product_name, s.purchase_date
+FROM silver_sales s JOIN gold g ON s.client_id = g.client_id
+WHERE s.product_name = 'TV'
+  AND s.purchase_date BETWEEN DATE '2022-09-01' AND DATE '2022-09-10'
+  AND year(s.purchase_date) - year(g.birth_date) BETWEEN 20 AND 30
+"""
+
+TV_STATE_COUNTS_SQL = f"WITH {CHAIN_SQL}, {_PAIRS_SQL} SELECT state, total_sales FROM state_counts"
+
+GOLD_CUSTOMERS_SQL = f"WITH {CHAIN_SQL} SELECT * FROM gold"
