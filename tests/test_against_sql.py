@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from saleslake.operators.merge import MergeConflictError
-from saleslake.plans import analytics, customers, quality, reports
+from saleslake.plans import analytics, corrections, customers, quality, reports
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -20,6 +20,14 @@ CASES = {
     "customer_history_versions": (customers.customer_history_versions, customers.CUSTOMER_HISTORY_VERSIONS_SQL),
     "moved_customers": (customers.moved_customers, customers.MOVED_CUSTOMERS_SQL),
     "dump_change_log": (customers.dump_change_log, customers.DUMP_CHANGE_LOG_SQL),
+    "sales_without_resends": (corrections.sales_without_resends, corrections.SALES_WITHOUT_RESENDS_SQL),
+    "canonical_state_tv_counts": (corrections.canonical_state_tv_counts, corrections.CANONICAL_STATE_TV_COUNTS_SQL),
+    "product_sales": (reports.product_sales, reports.PRODUCT_SALES_SQL),
+    "sales_in_report_days": (reports.sales_in_report_days, reports.SALES_IN_REPORT_DAYS_SQL),
+    "buyers_in_age_band": (reports.buyers_in_age_band, reports.BUYERS_IN_AGE_BAND_SQL),
+    "qualifying_purchases": (reports.qualifying_purchases, reports.QUALIFYING_PURCHASES_SQL),
+    "tv_state_counts": (reports.tv_state_counts, reports.TV_STATE_COUNTS_SQL),
+    "gold_customers": (reports.gold_customers, reports.GOLD_CUSTOMERS_SQL),
 }
 for _name in [
     "daily_product_sales", "monthly_state_revenue", "top_products_per_state", "customer_spend_summary", "rfm_scores",
@@ -46,7 +54,8 @@ def test_matches_sql_sf001(spark, sf001, name):
 
 # Jobs built on the profile backfill, which must refuse profiles that make it ambiguous.
 AFTER_BACKFILL = {"tv_report", "tv_state_ranking", "buyer_ages", "age_band_product_mix", "backfill_coverage",
-                  "gold_duplicate_clients"}
+                  "gold_duplicate_clients", "canonical_state_tv_counts", "buyers_in_age_band", "qualifying_purchases",
+                  "tv_state_counts", "gold_customers"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
