@@ -1,26 +1,22 @@
-"""Keep the current record of every customer as customer dumps stream in."""
+"""Keep the current record of every customer as customer dumps stream in.
+
+The snapshot is kept merge-on-read: each micro-batch writes the latest row
+of every client it saw to its own ``batch_id`` partition (dynamic overwrite,
+so a replayed batch replaces its own output), and the current snapshot is
+the latest row per client over all partitions. A batch therefore costs in
+proportion to its own rows, not to the size of the customer table, and the
+read is an aggregation that Spark combines on the map side.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, LongType, StringType
 
 from saleslake.plans.cleaning import clean_customers
 from saleslake.plans.customers import FIELDS, POSITION
-from saleslake.schemas import LANDED_CUSTOMERS, SILVER_CUSTOMERS
-from saleslake.sources.lakehouse import Lakehouse
-
-SNAPSHOT = StructType(
-    SILVER_CUSTOMERS.fields
-    + [
-        StructField("landed_at", TimestampNTZType(), True),
-        StructField("src_dir", StringType(), True),
-        StructField("src_file", StringType(), True),
-        StructField("line_no", LongType(), True),
-    ]
-)
+from saleslake.schemas import LANDED_CUSTOMERS
 
 
 def landed_customers_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,31 +35,29 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 def start_customer_snapshot(
-    stream: DataFrame,
-    lake: Lakehouse,
-    checkpoint: str,
-    table: tuple[str, str] = ("silver", "customer_snapshot"),
-    until_caught_up: bool = True,
+    stream: DataFrame, table_path: str, checkpoint: str, until_caught_up: bool = True
 ) -> StreamingQuery:
-    """Upsert each batch's latest row per client into the snapshot table.
+    """Record each batch's latest row per client under ``table_path``; read with :func:`snapshot_view`.
 
     A row replaces the stored record when its landing position (landed_at,
-    src_dir, src_file, line_no) is later; NULL ids are ignored. Keeping the
-    later of two records is idempotent, so a replayed batch changes nothing.
+    src_dir, src_file, line_no) is later; NULL ids are ignored.
     """
-    layer, name = table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lake.ensure(layer, name, SNAPSHOT)
-        incoming = _latest(clean_customers(batch).where(F.col("client_id").isNotNull()))
-        merged = _latest(lake.read(layer, name).unionByName(incoming))
-        lake.replace(layer, name, merged, SNAPSHOT)
+        latest = _latest(clean_customers(batch).where(F.col("client_id").isNotNull()))
+        (
+            latest.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table_path)
+        )
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def snapshot_view(lake: Lakehouse, table: tuple[str, str] = ("silver", "customer_snapshot")) -> DataFrame:
-    """The snapshot table with the columns of the latest-record query."""
-    return lake.read(*table).select("client_id", *FIELDS, "landed_at")
+def snapshot_view(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current record of every customer: its latest row over all recorded batches."""
+    return _latest(spark.read.parquet(table_path).drop("batch_id")).select("client_id", *FIELDS, "landed_at")

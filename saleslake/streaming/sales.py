@@ -196,18 +196,18 @@ def closed_days(lake: Lakehouse, late_days: int = 3) -> DataFrame:
 
 def start_state_tv_counts(
     stream: DataFrame,
-    lake: Lakehouse,
+    customers,
     table_path: str,
     checkpoint: str,
     product: str = "TV",
-    snapshot_table: tuple[str, str] = ("silver", "customer_snapshot"),
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Count sales of ``product`` per buyer's current state, joining each batch to the customer table as it stands.
 
-    The customer table (by default the one kept by
-    :func:`saleslake.streaming.customers.start_customer_snapshot`) holds one
-    row per client_id; sales of clients it does not know count under NULL.
+    ``customers`` is a function returning the customer table at the moment
+    it is called, one row per client_id with its state (for example
+    :func:`saleslake.streaming.customers.snapshot_view` over the snapshot
+    stream's table); sales of clients it does not know count under NULL.
 
     Each micro-batch is counted per state against the table read at that
     moment and written to its own ``batch_id`` partition of
@@ -217,9 +217,9 @@ def start_state_tv_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         sales = clean_sales(batch).where(F.col("product_name") == F.lit(product))
         per_client = sales.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
-        customers = lake.read(*snapshot_table).select("client_id", "state")
+        current = customers().select("client_id", "state")
         counts = (
-            per_client.join(customers, "client_id", "left")
+            per_client.join(current, "client_id", "left")
             .groupBy("state")
             .agg(F.sum("n").cast("bigint").alias("sales"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -96,13 +96,12 @@ def test_stream_totals_and_daily_counts(spark, sf0001, sales_files, scratch):
 
 def test_stream_customer_snapshot_equals_batch(spark, sf0001, scratch):
     base = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
-    lake = Lakehouse(spark, f"{base}/lake", prefix=f"s{uuid.uuid4().hex[:8]}_")
     files = arrivals(spark, sf0001, "customer_rows")
     run_in_two_waves(
         files, f"{base}/src",
-        lambda: [cs.start_customer_snapshot(cs.landed_customers_stream(spark, f"{base}/src", 3), lake, f"{base}/cp")],
+        lambda: [cs.start_customer_snapshot(cs.landed_customers_stream(spark, f"{base}/src", 3), f"{base}/snap", f"{base}/cp")],
     )
-    got = Counter(map(tuple, cs.snapshot_view(lake).collect()))
+    got = Counter(map(tuple, cs.snapshot_view(spark, f"{base}/snap").collect()))
     assert got == Counter(map(tuple, latest_customer_snapshot(spark, sf0001).collect()))
 
 
