@@ -91,14 +91,24 @@ def top_states(sales: DataFrame, gold: DataFrame, k: int = 1, **params) -> DataF
 
 
 def state_ranking(sales: DataFrame, gold: DataFrame, **params) -> DataFrame:
-    """Every state with a positive count and its position (ties by state, NULL last)."""
+    """Every state with a positive count and its position (ties by state, NULL last).
+
+    position = 1 + states with a larger count + states with the same count
+    that sort first. The first term comes from distributed order counts, the
+    second from a window over the states that share one count.
+    """
     from pyspark.sql import Window
 
+    from saleslake.operators.ranking import with_order_counts
+
     p = {**TV_REPORT, **params}
-    counts = state_counts(sales, gold, p["product"], p["start"], p["end"], p["min_age"], p["max_age"])
-    # One row per state: a bounded table, so a global window is cheap.
-    w = Window.orderBy(F.desc("total_sales"), F.asc_nulls_last("state"))
-    return counts.where(F.col("total_sales") > 0).select("state", "total_sales", F.row_number().over(w).alias("position"))
+    counts = state_counts(sales, gold, p["product"], p["start"], p["end"], p["min_age"], p["max_age"]).where(
+        F.col("total_sales") > 0
+    )
+    tied = Window.partitionBy("total_sales").orderBy(F.asc_nulls_last("state"))
+    return with_order_counts(counts, "total_sales").select(
+        "state", "total_sales", (F.col("n_above") + F.row_number().over(tied)).cast("int").alias("position")
+    )
 
 
 def sales_with_age(sales: DataFrame, gold: DataFrame) -> DataFrame:
