@@ -41,27 +41,29 @@ def _differs(a: str, b: str):
 def history_versions(cleaned: DataFrame) -> DataFrame:
     """Versioned history: a version opens at a client's first row and whenever a field changes.
 
-    Copies of one landed line are collapsed first. The window holds one
-    client's distinct landed rows, which is bounded by the dumps it appears in.
+    Copies of one landed line are collapsed first. The row before each row
+    (and the version after each version) comes from
+    :func:`saleslake.operators.sequence.with_neighbour`, which splits a
+    client with very many rows over several tasks.
     """
+    from saleslake.operators.sequence import with_neighbour
+
     rows = cleaned.where(F.col("client_id").isNotNull()).select("client_id", *FIELDS, *POSITION).dropDuplicates(
         ["client_id", *POSITION]
     )
-    order = Window.partitionBy("client_id").orderBy(*POSITION)
-    prev = [F.lag(c).over(order).alias(f"_p_{c}") for c in FIELDS]
-    first = F.row_number().over(order) == 1
-    marked = rows.select("*", first.alias("_first"), *prev)
-    change = F.col("_first")
+    marked = with_neighbour(rows, "client_id", POSITION, FIELDS)
+    change = ~F.col("_prev_exists")
     for c in FIELDS:
-        change = change | _differs(c, f"_p_{c}")
+        change = change | _differs(c, f"_prev_{c}")
     opens = marked.where(change).select("client_id", *FIELDS, F.col("landed_at").alias("valid_from"), *POSITION)
-    nxt = Window.partitionBy("client_id").orderBy(*POSITION)
-    return opens.select(
+    with_next = with_neighbour(opens, "client_id", POSITION, ["valid_from"], prefix="_next_", following=True)
+    return with_next.select(
         "client_id",
         *FIELDS,
         "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        F.col("_next_valid_from").alias("valid_to"),
+        F.col("_next_valid_from").isNull().alias("is_current"),
+    )
 
 
 def moved(cleaned: DataFrame) -> DataFrame:

@@ -33,3 +33,22 @@ def test_skew_join_equals_plain_join(spark):
         want = Counter(map(tuple, large.join(small, "k", how).select("k", "v", "w").collect()))
         got = Counter(map(tuple, skew_join(large, small, ["k"], how, salts=8, hot_share=0.1).select("k", "v", "w").collect()))
         assert got == want
+
+
+def test_neighbour_rows_across_partitions(spark):
+    from saleslake.operators.sequence import with_neighbour
+
+    # Made-up rows: key 'a' holds most rows so that it spans several partitions; values repeat and include NULLs.
+    rows = [("a", i, None if i % 5 == 0 else f"v{i % 3}") for i in range(400)] + [("b", i, f"w{i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "k string, pos int, v string")
+    prev = {(r["k"], r["pos"]): (r["_prev_exists"], r["_prev_v"]) for r in with_neighbour(df, "k", ["pos"], ["v"], partitions=6).collect()}
+    nxt = {(r["k"], r["pos"]): (r["_next_exists"], r["_next_v"]) for r in
+           with_neighbour(df, "k", ["pos"], ["v"], prefix="_next_", following=True, partitions=6).collect()}
+    by_key = {}
+    for k, pos, v in rows:
+        by_key.setdefault(k, []).append((pos, v))
+    for k, seq in by_key.items():
+        seq.sort()
+        for i, (pos, _) in enumerate(seq):
+            assert prev[(k, pos)] == ((True, seq[i - 1][1]) if i else (False, None))
+            assert nxt[(k, pos)] == ((True, seq[i + 1][1]) if i + 1 < len(seq) else (False, None))
