@@ -18,6 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _all_keys_set(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def join_keyed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``left.join(right, keys, how)`` for 'left' or 'left_anti', with NULL-key rows kept out of the shuffle.
+
+    A NULL key never matches, but an outer or anti join still hashes all
+    NULL-key rows into one partition, so many customers without an e-mail
+    would land in one task. Those rows skip the join and are added back
+    with NULL right-side columns (left join) or as they are (anti join).
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError("join_keyed_rows supports 'left' and 'left_anti'")
+    keys = list(keys)
+    keyed = _all_keys_set(keys)
+    joined = left.where(keyed).join(right, keys, how)
+    unkeyed = left.where(~keyed)
+    if how == "left":
+        extra = [f for f in right.schema.fields if f.name not in keys]
+        unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return joined.unionByName(unkeyed.select(*joined.columns))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
     """Non-NULL keys holding at least ``hot_share`` of the rows of ``df``.
 
@@ -55,6 +82,17 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports 'inner' and 'left'")
     keys = list(keys)
+    if how == "left":
+        keyed = _all_keys_set(keys)
+        unkeyed = large.where(~keyed)
+        extra = [f for f in small.schema.fields if f.name not in keys]
+        unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        matched_or_not = _salted(large.where(keyed), small, keys, "left", salts, hot_share)
+        return matched_or_not.unionByName(unkeyed.select(*matched_or_not.columns))
+    return _salted(large, small, keys, how, salts, hot_share)
+
+
+def _salted(large: DataFrame, small: DataFrame, keys: list[str], how: str, salts: int, hot_share: float) -> DataFrame:
     hot = F.broadcast(hot_keys(large, keys, hot_share).withColumn("_hot", F.lit(True)))
     salted_large = large.join(hot, keys, "left").withColumn(
         "_salt",

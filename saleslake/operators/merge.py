@@ -8,8 +8,10 @@ is written, because a lazy check could be pruned from the plan.
 
 Neither merge uses a full outer join. The target is left-joined to the
 source rows that match it (unique per key once the check has passed), and
-unmatched source rows are found with an anti join. Left outer, semi and anti
-joins can all be split by adaptive execution when a key is skewed.
+unmatched source rows are found with an anti join. Rows with a NULL key
+bypass those joins (they can never match), so they do not pile up in one
+partition; left outer, semi and anti joins on the remaining keys can be
+split by adaptive execution when a key is skewed.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.operators.joins import join_keyed_rows
+
 
 class MergeConflictError(RuntimeError):
     """Several source rows match one target row."""
@@ -69,13 +73,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: S
 
     matching = source.join(_non_null(target.select(*keys), keys), keys, "left_semi")
     matched = matching.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in updates], F.lit(True).alias("_matched"))
-    updated = target.join(matched, keys, "left").select(
+    updated = join_keyed_rows(target, matched, keys, "left").select(
         *[
             F.when(F.col("_matched"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in updates else F.col(c)
             for c in columns
         ]
     )
-    inserted = source.join(_non_null(target.select(*keys), keys), keys, "left_anti").select(*columns)
+    inserted = join_keyed_rows(source, _non_null(target.select(*keys), keys), keys, "left_anti").select(*columns)
     return updated.unionByName(inserted)
 
 
@@ -96,6 +100,6 @@ def fill_nulls(
     _check(target, source, keys)
     matching = source.join(_non_null(target.select(*keys), keys), keys, "left_semi")
     lookup = matching.select(*keys, *[F.col(s).alias(f"_s_{t}") for t, s in fills.items()])
-    return target.join(lookup, keys, "left").select(
+    return join_keyed_rows(target, lookup, keys, "left").select(
         *[F.coalesce(F.col(c), F.col(f"_s_{c}")).alias(c) if c in fills else F.col(c) for c in target.columns]
     )

@@ -121,10 +121,12 @@ def enrich_customers(customers: DataFrame, profiles: DataFrame) -> DataFrame:
     A customer with no profile keeps one row with NULL birth date and phone.
     Columns come out in the gold table's declared order.
     """
+    from saleslake.operators.joins import join_keyed_rows
+
     p = profiles.select(
-        F.col("email").alias("_p_email"), F.col("birth_date").alias("_p_birth"), F.col("phone_number").alias("_p_phone")
+        "email", F.col("birth_date").alias("_p_birth"), F.col("phone_number").alias("_p_phone")
     )
-    joined = customers.join(p, customers["email"] == p["_p_email"], "left")
+    joined = join_keyed_rows(customers, p, ["email"], "left")
     out = {
         "client_id": F.col("client_id"),
         "first_name": F.col("first_name"),

@@ -52,3 +52,15 @@ def test_neighbour_rows_across_partitions(spark):
         for i, (pos, _) in enumerate(seq):
             assert prev[(k, pos)] == ((True, seq[i - 1][1]) if i else (False, None))
             assert nxt[(k, pos)] == ((True, seq[i + 1][1]) if i + 1 < len(seq) else (False, None))
+
+
+def test_null_keys_bypass_the_join(spark):
+    from saleslake.operators.joins import join_keyed_rows
+
+    # Made-up rows: many NULL keys on the left, one NULL key on the right that must match nothing.
+    left = spark.createDataFrame([(None, i) for i in range(50)] + [("x", 1), ("y", 2), ("x", 3)], "k string, v int")
+    right = spark.createDataFrame([("x", "a"), (None, "n"), ("z", "b")], "k string, w string")
+    for how in ("left", "left_anti"):
+        want = Counter(map(tuple, left.join(right, "k", how).collect()))
+        got = Counter(map(tuple, join_keyed_rows(left, right, ["k"], how).select(*left.join(right, "k", how).columns).collect()))
+        assert got == want
