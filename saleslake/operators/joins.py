@@ -25,24 +25,24 @@ def _all_keys_set(keys: Sequence[str]):
     return cond
 
 
-def join_keyed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``left.join(right, keys, how)`` for 'left' or 'left_anti', with NULL-key rows kept out of the shuffle.
+def join_keyed_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread: int = 64) -> DataFrame:
+    """``left.join(right, keys, how)`` for 'left' or 'left_anti', with NULL-key rows spread out.
 
     A NULL key never matches, but an outer or anti join still hashes all
     NULL-key rows into one partition, so many customers without an e-mail
-    would land in one task. Those rows skip the join and are added back
-    with NULL right-side columns (left join) or as they are (anti join).
+    would land in one task. The join also matches on a salt that is a hash
+    of the row for NULL-key rows and 0 for every other row on both sides:
+    matches are unchanged, and NULL-key rows are spread over ``spread``
+    partitions in the same single pass.
     """
     if how not in ("left", "left_anti"):
         raise ValueError("join_keyed_rows supports 'left' and 'left_anti'")
     keys = list(keys)
-    keyed = _all_keys_set(keys)
-    joined = left.where(keyed).join(right, keys, how)
-    unkeyed = left.where(~keyed)
-    if how == "left":
-        extra = [f for f in right.schema.fields if f.name not in keys]
-        unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return joined.unionByName(unkeyed.select(*joined.columns))
+    salt = F.when(~_all_keys_set(keys), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))).otherwise(
+        F.lit(0)
+    )
+    joined = left.withColumn("_null_salt", salt).join(right.withColumn("_null_salt", F.lit(0)), keys + ["_null_salt"], how)
+    return joined.drop("_null_salt")
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
@@ -82,21 +82,12 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports 'inner' and 'left'")
     keys = list(keys)
-    if how == "left":
-        keyed = _all_keys_set(keys)
-        unkeyed = large.where(~keyed)
-        extra = [f for f in small.schema.fields if f.name not in keys]
-        unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-        matched_or_not = _salted(large.where(keyed), small, keys, "left", salts, hot_share)
-        return matched_or_not.unionByName(unkeyed.select(*matched_or_not.columns))
-    return _salted(large, small, keys, how, salts, hot_share)
-
-
-def _salted(large: DataFrame, small: DataFrame, keys: list[str], how: str, salts: int, hot_share: float) -> DataFrame:
     hot = F.broadcast(hot_keys(large, keys, hot_share).withColumn("_hot", F.lit(True)))
+    # Hot keys and NULL keys (which match nothing) are spread by a hash of the row.
+    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts))
     salted_large = large.join(hot, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts))).otherwise(F.lit(0)),
+        F.when(F.col("_hot") | ~_all_keys_set(keys), row_salt).otherwise(F.lit(0)),
     ).drop("_hot")
     salted_small = small.join(hot, keys, "left").withColumn(
         "_salt",

@@ -261,12 +261,17 @@ def revenue_shares(sales: DataFrame) -> DataFrame:
 
 def top_clients(sales: DataFrame, k: int = 10) -> DataFrame:
     """Clients whose position (1 + clients with more sales) is at most k; ties at the cut kept."""
+    from saleslake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(sales.sparkSession)
+    # One row per client, read by several jobs: computed once.
     per_client = (
-        sales.where(F.col("client_id").isNotNull())
-        .groupBy("client_id")
+        sales.groupBy("client_id")
         .agg(_count().alias("sales"), F.sum("price").alias("spend"))
+        .checkpoint()
     )
-    total = sales.count()
+    total = per_client.agg(F.sum("sales")).first()[0] or 0
+    per_client = per_client.where(F.col("client_id").isNotNull())
     leaders = per_client.orderBy(F.desc("sales")).limit(k).collect()
     if not leaders:
         return per_client.select("*", F.lit(None).cast("int").alias("position"), F.lit(None).cast("double").alias("share"))

@@ -101,9 +101,15 @@ def state_ranking(sales: DataFrame, gold: DataFrame, **params) -> DataFrame:
 
     from saleslake.operators.ranking import with_order_counts
 
+    from saleslake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(sales.sparkSession)
     p = {**TV_REPORT, **params}
-    counts = state_counts(sales, gold, p["product"], p["start"], p["end"], p["min_age"], p["max_age"]).where(
-        F.col("total_sales") > 0
+    # One row per state, read by three jobs: computed once.
+    counts = (
+        state_counts(sales, gold, p["product"], p["start"], p["end"], p["min_age"], p["max_age"])
+        .where(F.col("total_sales") > 0)
+        .checkpoint()
     )
     tied = Window.partitionBy("total_sales").orderBy(F.asc_nulls_last("state"))
     return with_order_counts(counts, "total_sales").select(
