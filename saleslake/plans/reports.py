@@ -298,3 +298,77 @@ WHERE s.product_name = 'TV'
 TV_STATE_COUNTS_SQL = f"WITH {CHAIN_SQL}, {_PAIRS_SQL} SELECT state, total_sales FROM state_counts"
 
 GOLD_CUSTOMERS_SQL = f"WITH {CHAIN_SQL} SELECT * FROM gold"
+
+
+def once_per_sale_counts(
+    sales: DataFrame, snapshot: DataFrame, profiles: DataFrame, **params
+) -> DataFrame:
+    """Qualifying sales counted once each, under the buyer's current state, sorted by count.
+
+    The buyer's birth date comes from the profiles whose e-mail equals the
+    current record's e-mail exactly; when they disagree (or one lacks a
+    date) the birth date is unknown and the sale cannot qualify.
+    """
+    p = {**TV_REPORT, **params}
+    births = (
+        profiles.where(F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(
+            F.min("birth_date").alias("_lo"),
+            F.max("birth_date").alias("_hi"),
+            F.count(F.lit(1)).alias("_n"),
+            F.count("birth_date").alias("_dated"),
+        )
+        .select(
+            "email",
+            F.when((F.col("_lo") == F.col("_hi")) & (F.col("_n") == F.col("_dated")), F.col("_lo")).alias("birth_date"),
+        )
+    )
+    buyers = snapshot.select("client_id", "email", "state").join(births, "email").where(F.col("birth_date").isNotNull())
+    per_year = (
+        sales.where(
+            (F.col("product_name") == F.lit(p["product"]))
+            & F.col("purchase_date").between(F.lit(p["start"]), F.lit(p["end"]))
+            & F.col("client_id").isNotNull()
+        )
+        .groupBy("client_id", F.year("purchase_date").alias("purchase_year"))
+        .agg(F.count(F.lit(1)).alias("sales"))
+    )
+    age = F.col("purchase_year") - F.year("birth_date")
+    return (
+        per_year.join(buyers, "client_id")
+        .where(age.between(p["min_age"], p["max_age"]))
+        .groupBy("state")
+        .agg(F.sum("sales").cast("bigint").alias("total_sales"))
+        .orderBy(F.desc("total_sales"), F.asc_nulls_last("state"))
+    )
+
+
+def tv_report_once_per_sale(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """TV sales of buyers aged 20 to 30 per current state, each sale counted once."""
+    from saleslake.plans.cleaning import type_profiles
+    from saleslake.plans.customers import cleaned_rows, latest_snapshot
+
+    snapshot = latest_snapshot(cleaned_rows(customer_rows(spark, feeds_dir)))
+    profiles = type_profiles(profile_lines(spark, feeds_dir))
+    return once_per_sale_counts(_silver_sales(spark, feeds_dir), snapshot, profiles)
+
+
+TV_REPORT_ONCE_PER_SALE_SQL = f"""
+WITH {CHAIN_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY client_id
+           ORDER BY landed_at DESC, src_dir DESC, src_file DESC, line_no DESC) AS _rn
+  FROM clean_customers WHERE client_id IS NOT NULL
+),
+snap AS (SELECT client_id, email, state FROM ranked WHERE _rn = 1),
+births AS (
+  SELECT email, CASE WHEN min(birth_date) = max(birth_date) AND count(*) = count(birth_date) THEN min(birth_date) END AS birth_date
+  FROM profiles WHERE email IS NOT NULL GROUP BY email
+)
+SELECT n.state, CAST(count(*) AS BIGINT) AS total_sales
+FROM silver_sales s JOIN snap n ON s.client_id = n.client_id JOIN births b ON n.email = b.email
+WHERE s.product_name = 'TV' AND s.purchase_date BETWEEN DATE '2022-09-01' AND DATE '2022-09-10'
+  AND year(s.purchase_date) - year(b.birth_date) BETWEEN 20 AND 30
+GROUP BY n.state
+"""

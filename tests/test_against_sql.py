@@ -13,6 +13,7 @@ from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 CASES = {
     "tv_report": (reports.tv_report, reports.TV_REPORT_SQL),
     "tv_state_ranking": (reports.tv_state_ranking, reports.TV_STATE_RANKING_SQL),
+    "tv_report_once_per_sale": (reports.tv_report_once_per_sale, reports.TV_REPORT_ONCE_PER_SALE_SQL),
     "buyer_ages": (reports.buyer_ages, reports.BUYER_AGES_SQL),
     "age_band_product_mix": (reports.age_band_product_mix, reports.AGE_BAND_PRODUCT_MIX_SQL),
     "clean_customer_rows": (customers.clean_customer_rows, customers.CLEAN_CUSTOMER_ROWS_SQL),
@@ -69,6 +70,11 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_sql(odd, sql), name)
 
 
+def test_once_per_sale_is_sorted(spark, sf001):
+    rows = [tuple(r) for r in reports.tv_report_once_per_sale(spark, sf001).collect()]
+    assert rows == sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+
+
 def test_ranking_is_ordered(spark, sf001):
     rows = reports.tv_state_ranking(spark, sf001).orderBy("position").collect()
     counts = [r["total_sales"] for r in rows]
