@@ -53,7 +53,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
     columns) and returned as a local DataFrame that is safe to broadcast.
     """
     keys = list(keys)
-    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).persist()
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(1, int(hot_share * total))
     cond = F.col("_rows") >= threshold
@@ -61,6 +61,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
         cond = cond & F.col(k).isNotNull()
     hot = counts.where(cond).select(*keys)
     rows = hot.limit(int(1 / hot_share) + 1).collect()
+    counts.unpersist()
     return df.sparkSession.createDataFrame(rows, hot.schema)
 
 

@@ -20,10 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     have far more splits than slots and are returned unchanged, so no
     shuffle is added where the scan is already parallel.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
