@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.plans.cleaning import CLEAN_CUSTOMERS_SQL, bronze_customers_of, clean_customers
+from saleslake.plans.cleaning import CLEAN_CUSTOMERS_SQL, clean_customers
 from saleslake.sources.feeds import customer_rows
 
 FIELDS = ("first_name", "last_name", "email", "registration_date", "state")
