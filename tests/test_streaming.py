@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from saleslake.plans.analytics import silver_sales
@@ -128,3 +129,33 @@ def test_incremental_load_takes_each_file_once(spark, scratch):
     with pytest.raises(Exception):
         run()
     assert Counter(map(tuple, spark.read.parquet(f"{base}/silver").collect())) == first
+
+
+def test_bad_price_stops_the_stream_without_committing(spark, scratch):
+    # Made-up landed lines: the second file carries a price that is not a number.
+    base = f"{scratch}/badprice-{uuid.uuid4().hex[:8]}"
+    os.makedirs(f"{base}/src", exist_ok=True)
+    schema = pa.schema([pa.field(c, pa.int64() if c == "line_no" else pa.timestamp("us") if c == "landed_at" else pa.string())
+                        for c in ["CustomerId", "PurchaseDate", "Product", "Price", "src_dir", "src_file", "line_no", "landed_at"]])
+    import pandas as pd
+
+    def land(name, price, when):
+        pdf = pd.DataFrame([{"CustomerId": "1", "PurchaseDate": "2022-09-01", "Product": "TV", "Price": price,
+                             "src_dir": name, "src_file": f"{name}.csv", "line_no": 2, "landed_at": pd.Timestamp(when)}])
+        path = f"{base}/src/{name}.parquet"
+        pq.write_table(pa.Table.from_pandas(pdf, schema=schema, preserve_index=False), path)
+        os.utime(path, (pd.Timestamp(when).timestamp(),) * 2)
+
+    def run():
+        q = ss.start_sales_to_silver(ss.landed_sales_stream(spark, f"{base}/src", 1), f"{base}/out", f"{base}/cp")
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as error:
+            return error
+        return q.exception()
+
+    land("d1", "$5", "2022-09-01")
+    assert run() is None
+    land("d2", "5 dollars", "2022-09-02")
+    assert run() is not None
+    assert [tuple(r) for r in spark.read.parquet(f"{base}/out").select("price").collect()] == [(5.0,)]
