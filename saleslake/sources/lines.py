@@ -4,7 +4,7 @@ JSON-lines files carry no line numbers, and a split read in parallel does not
 know how many lines precede it. Each split (file block) is counted, the
 counts are summed per file in block order, and every line gets its block's
 offset plus its index inside the block. The per-block table has one row per
-file split, so it stays small.
+file split, far smaller than the lines.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     offsets = blocks.select(
         "_path", "_block", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
+    # One row per file split: Spark broadcasts it only if its measured size allows.
+    return raw.join(offsets, ["_path", "_block"]).select(
         "value",
         "src_dir",
         "src_file",
