@@ -1,8 +1,10 @@
 """Approximate aggregates with bounded memory per group.
 
-* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
-  which are mergeable (``hll_union_agg``) and exact while a sketch is still
-  in its list or set mode (a few hundred distinct values at lg_k 12).
+* Distinct counts use Apache DataSketches Theta sketches
+  (``theta_sketch_agg``): mergeable (``theta_union_agg``), exact while a
+  group has fewer distinct values than the sketch's nominal size (4096 at
+  lg 12), and within about 1.6% (one standard error) beyond it. HLL
+  sketches use less memory but are not exact for small groups.
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary),
   which returns values of the data with a bounded rank error.
 * Heavy hitters use per-partition top-k summaries merged by key: each task
@@ -19,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def hll_sketch(col, lg_k: int = 12) -> Column:
-    """Aggregate: an HLL sketch of the distinct non-NULL values of ``col``."""
-    return F.hll_sketch_agg(col, lg_k)
+def distinct_sketch(col, lg_k: int = 12) -> Column:
+    """Aggregate: a Theta sketch of the distinct non-NULL values of ``col``."""
+    return F.theta_sketch_agg(col, lg_k)
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 12) -> DataFrame:
     """Estimated distinct ``value`` per group, from one sketch per group."""
-    return df.groupBy(*keys).agg(F.hll_sketch_estimate(hll_sketch(value, lg_k)).alias("estimate"))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(distinct_sketch(value, lg_k)).alias("estimate"))
 
 
 def merged_distinct_estimate(
@@ -37,8 +39,8 @@ def merged_distinct_estimate(
     Parts can be built at different times (one per landing folder, say) and
     stored; merging them gives the same estimate as one sketch over all rows.
     """
-    partial = df.groupBy(*keys, *parts).agg(hll_sketch(value, lg_k).alias("_sk"))
-    return partial.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("estimate"))
+    partial = df.groupBy(*keys, *parts).agg(distinct_sketch(value, lg_k).alias("_sk"))
+    return partial.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_union_agg("_sk", lg_k)).alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000):
