@@ -565,3 +565,49 @@ FROM d WHERE pd IS NOT NULL GROUP BY 1
 """
 
 SILVER_SALES_ONLY_SQL = f"WITH {SILVER_SALES_SQL} SELECT * FROM silver_sales"
+
+
+def projected_value(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Per buyer: purchase days, observed span, spend and projected spend over the next ``horizon_days``.
+
+    The projection assumes the buyer keeps buying on the same share of days
+    as over their observed span (first to last purchase day) and spends what
+    they spent on an average purchase day.
+    """
+    per_client = (
+        sales.where(F.col("client_id").isNotNull() & F.col("purchase_date").isNotNull())
+        .groupBy("client_id")
+        .agg(
+            F.countDistinct("purchase_date").alias("purchase_days"),
+            (F.datediff(F.max("purchase_date"), F.min("purchase_date")) + 1).alias("span_days"),
+            F.coalesce(F.sum("price"), F.lit(0.0)).alias("spend"),
+        )
+    )
+    rate = F.col("purchase_days") / F.col("span_days")
+    per_day = F.col("spend") / F.col("purchase_days")
+    return per_client.select(
+        "client_id",
+        "purchase_days",
+        F.col("span_days").cast("int").alias("span_days"),
+        "spend",
+        (rate * F.lit(horizon_days) * per_day).alias("projected_spend"),
+    )
+
+
+def buyer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Projected spend per buyer over the next 90 days from purchase frequency and spend."""
+    return projected_value(silver_sales(spark, feeds_dir))
+
+
+BUYER_LIFETIME_VALUE_SQL = f"""
+WITH {SILVER_SALES_SQL},
+c AS (
+  SELECT client_id, count(DISTINCT purchase_date) AS purchase_days,
+         CAST(max(purchase_date) - min(purchase_date) + 1 AS INTEGER) AS span_days,
+         coalesce(sum(price), 0.0) AS spend
+  FROM silver_sales WHERE client_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY client_id
+)
+SELECT client_id, purchase_days, span_days, spend,
+       purchase_days / span_days * 90 * (spend / purchase_days) AS projected_spend
+FROM c
+"""

@@ -33,7 +33,7 @@ CASES = {
 for _name in [
     "daily_product_sales", "monthly_state_revenue", "top_products_per_state", "customer_spend_summary", "rfm_scores",
     "registration_cohort_activity", "days_to_first_purchase", "sales_by_weekday", "rolling_7day_product_sales",
-    "co_purchased_products", "repeat_buyers_by_product", "revenue_share_by_product", "top_customers_by_sales",
+    "co_purchased_products", "repeat_buyers_by_product", "buyer_lifetime_value", "revenue_share_by_product", "top_customers_by_sales",
     "price_fill_by_product_median", "price_outliers_per_product", "late_arriving_sales",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
