@@ -583,14 +583,14 @@ def projected_value(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
             F.coalesce(F.sum("price"), F.lit(0.0)).alias("spend"),
         )
     )
-    rate = F.col("purchase_days") / F.col("span_days")
-    per_day = F.col("spend") / F.col("purchase_days")
+    # (purchase_days / span_days) * horizon * (spend / purchase_days)
+    projected = F.col("spend") * F.lit(horizon_days) / F.col("span_days")
     return per_client.select(
         "client_id",
         "purchase_days",
         F.col("span_days").cast("int").alias("span_days"),
         "spend",
-        (rate * F.lit(horizon_days) * per_day).alias("projected_spend"),
+        projected.alias("projected_spend"),
     )
 
 
@@ -608,6 +608,6 @@ c AS (
   FROM silver_sales WHERE client_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY client_id
 )
 SELECT client_id, purchase_days, span_days, spend,
-       purchase_days / span_days * 90 * (spend / purchase_days) AS projected_spend
+       spend * 90 / span_days AS projected_spend
 FROM c
 """

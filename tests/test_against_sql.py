@@ -8,7 +8,7 @@ import pytest
 
 from saleslake.operators.merge import MergeConflictError
 from saleslake.plans import analytics, corrections, customers, quality, reports
-from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
+from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = {
     "tv_report": (reports.tv_report, reports.TV_REPORT_SQL),
@@ -33,7 +33,7 @@ CASES = {
 for _name in [
     "daily_product_sales", "monthly_state_revenue", "top_products_per_state", "customer_spend_summary", "rfm_scores",
     "registration_cohort_activity", "days_to_first_purchase", "sales_by_weekday", "rolling_7day_product_sales",
-    "co_purchased_products", "repeat_buyers_by_product", "buyer_lifetime_value", "revenue_share_by_product", "top_customers_by_sales",
+    "co_purchased_products", "repeat_buyers_by_product", "revenue_share_by_product", "top_customers_by_sales",
     "price_fill_by_product_median", "price_outliers_per_product", "late_arriving_sales",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
@@ -82,3 +82,15 @@ def test_ranking_is_ordered(spark, sf001):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     top = reports.tv_report(spark, sf001).collect()
     assert (top[0]["state"], top[0]["total_sales"]) == (rows[0]["state"], rows[0]["total_sales"])
+
+
+def test_buyer_value_close_to_sql(spark, sf001):
+    import math
+
+    got = {r[0]: r for r in analytics.buyer_lifetime_value(spark, sf001).collect()}
+    want = {r[0]: r for r in duck(sf001).execute(analytics.BUYER_LIFETIME_VALUE_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g[1], g[2]) == (w[1], w[2])
+        assert math.isclose(g[3], w[3], rel_tol=1e-9) and math.isclose(g[4], w[4], rel_tol=1e-9)
