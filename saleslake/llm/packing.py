@@ -29,7 +29,7 @@ from saleslake.session import ensure_checkpoint_dir
 
 CAPACITY = 1024
 END_ID = 2
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 
 
 class Encoder:
@@ -46,10 +46,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Look up new words in one go; each begins at the only token that opens with a space."""
+        ids = self._encode([" " + " ".join(words)])[0]
+        starts = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4
+        for word, a, b in zip(words, starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True):
+            self.known[word] = ids[a:b]
+
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -60,7 +70,7 @@ class Encoder:
             self.known.clear()
         new = list({w for w in rest if w not in self.known})
         if new:
-            self.known.update(zip(new, self._encode([" " + w for w in new])))
+            self._learn(new)
         return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
 
 

@@ -16,9 +16,9 @@ BITS = 1 << 24
 
 def build(hashes: DataFrame) -> np.ndarray:
     """Bitmap of the 64-bit hashes in the only column of ``hashes``."""
-    value = F.col(hashes.columns[0])
+    value = F.col("hash")
     words = (
-        hashes.where(value.isNotNull())
+        hashes.toDF("hash").where(value.isNotNull())
         .select(value.bitwiseAND(BITS // 64 - 1).cast("int").alias("word"), F.shiftrightunsigned(value, 58).cast("int").alias("bit"))
         .select("word", F.expr("shiftleft(1L, bit)").alias("bits"))
         .groupBy("word")
