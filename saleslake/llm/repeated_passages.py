@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import sieve
@@ -86,7 +86,7 @@ def _scan(documents: DataFrame, pick, schema: str) -> DataFrame:
 
 
 def recurring_phrases(documents: DataFrame) -> DataFrame:
-    """``phrase, size`` in words, its ``first`` place in the corpus, and every later ``place``."""
+    """Places of phrases that occurred earlier, their ``size`` in words, and an earlier place of each."""
     context = documents.sparkSession.sparkContext
 
     def hashes(words, passages, ids, keys):
@@ -110,11 +110,13 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
     later = rows.join(firsts.where("n > 1").select("hash", "phrase", "first"), ["hash", "phrase"]).where("place != first")
 
     mixed = firsts.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds"), F.max("folded").alias("folded")).where("kinds > 1 or folded").select("hash")
-    edges = firsts.join(mixed, "hash", "left_semi").select(F.col("first.text_key").bitwiseXOR(F.col("first.start").cast("long")))
+    doc = F.shiftleft(F.coalesce("first.doc_id", F.lit(0)), 24)
+    edges = firsts.join(mixed, "hash", "left_semi").select(F.col("first.text_key").bitwiseXOR(doc).bitwiseXOR(F.col("first.start").cast("long")))
     wanted = context.broadcast(sieve.build(edges))
 
     def windows(words, passages, ids, keys):
-        own = keys.fill_null(0).to_numpy(zero_copy_only=False)[passages.text] ^ passages.start
+        own = keys.to_numpy() ^ (ids.fill_null(0).to_numpy(zero_copy_only=False) << 24)
+        own = own[passages.text] ^ passages.start
         hit = np.flatnonzero(sieve.holds(wanted.value, own.view(np.uint64)))
         size = passages.size[hit]
         at = np.repeat(passages.first[hit] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -124,8 +126,30 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
     single = _scan(documents, windows, f"phrase long, {_PLACE}").select("phrase", place.alias("place")).checkpoint()
     first = single.groupBy("phrase").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     again = single.join(first, "phrase").where("place != first")
-    columns = ["phrase", "size", "first", "place"]
-    return later.withColumn("size", F.col("size") + (WINDOW - 1)).select(columns).unionByName(again.withColumn("size", F.lit(WINDOW)).select(columns))
+    later = later.select("place", "first", (F.col("size") + (WINDOW - 1)).alias("size"))
+    return _joined(later.unionByName(again.select("place", "first", F.lit(WINDOW).alias("size"))))
+
+
+def _joined(repeats: DataFrame) -> DataFrame:
+    """Repeats of one earlier document that follow one another there too become one phrase."""
+    span = F.struct(F.col("place.start").alias("start"), (F.col("place.start") + F.col("size")).alias("end"))
+    together = repeats.groupBy(
+        "place.doc_id", "place.text_key", F.col("first.doc_id").alias("first_doc"), F.col("first.text_key").alias("first_key"), (F.col("place.start") - F.col("first.start")).alias("shift")
+    ).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+
+    def add(a: Column, s: Column) -> Column:
+        follows = s["start"] <= a["end"] - (WINDOW - 1)
+        return F.struct(
+            F.when(follows | (a["end"] < 0), a["done"]).otherwise(F.concat(a["done"], F.array(F.struct(a["start"], a["end"])))).alias("done"),
+            F.when(follows, a["start"]).otherwise(s["start"]).alias("start"),
+            F.when(follows, F.greatest(a["end"], s["end"])).otherwise(s["end"]).alias("end"),
+        )
+
+    none = F.struct(F.array().cast("array<struct<start:int,end:int>>").alias("done"), F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    phrases = F.aggregate("spans", none, add, lambda a: F.concat(a["done"], F.array(F.struct(a["start"], a["end"]))))
+    return together.select("doc_id", "text_key", "first_doc", "first_key", "shift", F.inline(phrases)).select(
+        "doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("size"), "first_doc", "first_key", (F.col("start") - F.col("shift")).alias("first_start")
+    )
 
 
 def _order(doc_id: int | None, text_key: int, start: int) -> tuple[bool, int, int, int]:
@@ -142,11 +166,16 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     codes = np.unique(words.hash, return_inverse=True)[1].tolist()
     row_of = {place: i for i, place in enumerate(zip(ids, keys))}
     automaton, first, size = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE), [], []
-    for p in phrases.select(["size", "first", "place"]).to_pylist():
-        at = int(words.first[row_of[p["place"]["doc_id"], p["place"]["text_key"]]]) + p["place"]["start"]
-        automaton.add_word(tuple(codes[at : at + p["size"]]), len(first))
-        first.append(_order(**p["first"]))
-        size.append(p["size"])
+    for doc_id, key, start, n, *earlier in zip(*(phrases[c].to_pylist() for c in ("doc_id", "text_key", "start", "size", "first_doc", "first_key", "first_start"))):
+        at = int(words.first[row_of[doc_id, key]]) + start
+        phrase = tuple(codes[at : at + n])
+        known = automaton.get(phrase, None)
+        if known is None:
+            automaton.add_word(phrase, len(first))
+            first.append(_order(*earlier))
+            size.append(n)
+        else:
+            first[known] = min(first[known], _order(*earlier))
     if first:
         automaton.make_automaton()
     data, removed, kept = words.data.tobytes(), [], []
@@ -174,8 +203,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(total // BLOCK_BYTES + 1))
-    phrases = recurring_phrases(documents).withColumn("block", F.pmod(F.xxhash64("place.doc_id", "place.text_key"), F.lit(total // BLOCK_BYTES + 1)))
-    phrases = phrases.groupBy("block", "phrase", "size", "first").agg(F.min("place").alias("place"))
+    phrases = recurring_phrases(documents).withColumn("block", blocks)
+    place = F.min(F.struct("doc_id", "text_key", "start")).alias("place")
+    phrases = phrases.groupBy("block", "size", "first_doc", "first_key", "first_start").agg(place).select("*", "place.*")
     texts = _keyed(documents).withColumn("block", blocks)
     return texts.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
 
