@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.session import ensure_checkpoint_dir
+
 MIN_PAGES = 5
 #: Elements nested deeper are read as parts of the one at this depth.
 MAX_DEPTH = 200
@@ -141,7 +143,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
     found = keyed.select("key", "host", "html").mapInArrow(_marks_of, "key long, host string, marks array<long>")
-    rows = found.select("key", "host", F.explode("marks").alias("mark"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    rows = found.select("key", "host", F.explode("marks").alias("mark")).checkpoint()
     n_pages = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     recurring = rows.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
     templates = recurring.join(n_pages, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "mark")
