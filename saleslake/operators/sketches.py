@@ -2,37 +2,35 @@
 
 * Distinct counts use Apache DataSketches Theta sketches
   (``theta_sketch_agg``): mergeable (``theta_union_agg``), exact while a
-  group has fewer distinct values than the sketch's nominal size (4096 at
-  lg 12), and within about 1.6% (one standard error) beyond it. HLL
+  group has fewer distinct values than the sketch's nominal size (16384
+  at lg 14), and within about 0.8% (one standard error) beyond it. HLL
   sketches use less memory but are not exact for small groups.
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary),
   which returns values of the data with a bounded rank error.
-* Heavy hitters use per-partition top-k summaries merged by key: each task
-  sends at most k counters, and every estimate undercounts by at most N/(k+1).
+* Heavy hitters use a frequent-items sketch (``approx_top_k``) with a fixed
+  number of counters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def distinct_sketch(col, lg_k: int = 12) -> Column:
+def distinct_sketch(col, lg_k: int = 14) -> Column:
     """Aggregate: a Theta sketch of the distinct non-NULL values of ``col``."""
     return F.theta_sketch_agg(col, lg_k)
 
 
-def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 12) -> DataFrame:
+def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct ``value`` per group, from one sketch per group."""
     return df.groupBy(*keys).agg(F.theta_sketch_estimate(distinct_sketch(value, lg_k)).alias("estimate"))
 
 
 def merged_distinct_estimate(
-    df: DataFrame, keys: Sequence[str], parts: Sequence[str], value: str, lg_k: int = 12
+    df: DataFrame, keys: Sequence[str], parts: Sequence[str], value: str, lg_k: int = 14
 ) -> DataFrame:
     """Estimated distinct ``value`` per group from sketches built per (group, part) and merged.
 
@@ -51,46 +49,27 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     )
 
 
-_CANDIDATES = StructType([StructField("key", StringType(), True), StructField("count", LongType(), True), StructField("rows", LongType(), True)])
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float, tracked: int = 20_000) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-NULL rows, with estimated counts.
 
-    Choose ``k`` well above ``1 / min_share``: the error bound N/(k+1) must
-    be small against the share sought. Each task counts its own rows and
-    keeps only its k largest counters,
-    plus its row total. Summed over tasks, an estimate is at most the true
-    count and at least the true count minus N/(k+1); keys are reported when
-    their estimate reaches ``min_share * N - N/(k+1)``, so no key at the
-    share is missed and every reported key is within N/(k+1) of it.
-    Returns ``key`` and ``count``.
+    One frequent-items sketch of at most ``tracked`` counters per task is
+    built and merged; choose it well above ``1 / min_share``, as errors are
+    below a few rows in ``tracked``. Returns ``key`` and ``count``.
     """
-
-    def summarize(batches):
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            vals = pdf[key].dropna()
-            rows += len(vals)
-            c = vals.value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            yield pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-            return
-        top = counts.nlargest(k)
-        out = pd.DataFrame({"key": top.index.astype(str), "count": top.values.astype("int64"), "rows": 0})
-        out.loc[len(out)] = [None, 0, rows]
-        yield out
-
-    summaries = df.select(key).mapInPandas(summarize, _CANDIDATES)
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).cache()
-    total = merged.where(F.col("key").isNull()).agg(F.sum("rows")).first()[0] or 0
-    threshold = min_share * total - total / (k + 1)
-    result = merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit(threshold))).select("key", "count")
-    return result
+    most = int(2 / min_share)
+    top = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked)).alias("top")
+    )
+    return top.select("rows", F.inline("top")).where(F.col("count") >= min_share * F.col("rows")).select(F.col("item").alias("key"), "count")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed and input give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction``.
+
+    A hash of the seed, the row's values and the number of its copy decides,
+    so the same seed and rows give the same sample however they are split.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *columns), F.lit(1 << 40))
+    return copies.where(drawn < int(fraction * (1 << 40))).select(*columns)

@@ -254,8 +254,8 @@ def revenue_shares(sales: DataFrame) -> DataFrame:
         "product_name",
         "sales",
         "revenue",
-        (F.col("sales") / F.lit(totals["n"])).alias("sales_share"),
-        (F.col("revenue") / F.lit(totals["r"])).alias("revenue_share"),
+        F.try_divide("sales", F.lit(totals["n"])).alias("sales_share"),
+        F.try_divide("revenue", F.lit(totals["r"])).alias("revenue_share"),
     )
 
 
@@ -570,16 +570,17 @@ SILVER_SALES_ONLY_SQL = f"WITH {SILVER_SALES_SQL} SELECT * FROM silver_sales"
 def projected_value(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Per buyer: purchase days, observed span, spend and projected spend over the next ``horizon_days``.
 
-    The projection assumes the buyer keeps buying on the same share of days
-    as over their observed span (first to last purchase day) and spends what
-    they spent on an average purchase day.
+    Every buyer is observed over the same span, from the first to the last
+    purchase day of all sales, so a single purchase counts once and not as a
+    daily habit. The projection keeps the buyer's spend per observed day.
     """
+    days = sales.agg(F.datediff(F.max("purchase_date"), F.min("purchase_date"))).first()[0] or 0
     per_client = (
         sales.where(F.col("client_id").isNotNull() & F.col("purchase_date").isNotNull())
         .groupBy("client_id")
         .agg(
             F.countDistinct("purchase_date").alias("purchase_days"),
-            (F.datediff(F.max("purchase_date"), F.min("purchase_date")) + 1).alias("span_days"),
+            F.lit(days + 1).alias("span_days"),
             F.coalesce(F.sum("price"), F.lit(0.0)).alias("spend"),
         )
     )
@@ -603,7 +604,7 @@ BUYER_LIFETIME_VALUE_SQL = f"""
 WITH {SILVER_SALES_SQL},
 c AS (
   SELECT client_id, count(DISTINCT purchase_date) AS purchase_days,
-         CAST(max(purchase_date) - min(purchase_date) + 1 AS INTEGER) AS span_days,
+         CAST((SELECT max(purchase_date) - min(purchase_date) + 1 FROM silver_sales) AS INTEGER) AS span_days,
          coalesce(sum(price), 0.0) AS spend
   FROM silver_sales WHERE client_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY client_id
 )

@@ -154,9 +154,9 @@ def layout_sales_by_month(lake: Lakehouse) -> None:
 
     schema = StructType(SILVER_SALES.fields + [StructField("purchase_month", DateType(), True)])
     sales = lake.read("silver", "sales").withColumn("purchase_month", month_start("purchase_date"))
-    # One shuffle by month so each month is written by few tasks into few files.
+    # Together by month for few files; Spark splits a large month over several tasks.
     lake.replace(
-        "silver", "sales_by_month", sales.repartition("purchase_month"), schema, partition_by=("purchase_month",)
+        "silver", "sales_by_month", sales.hint("rebalance", "purchase_month"), schema, partition_by=("purchase_month",)
     )
 
 

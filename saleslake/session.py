@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     ),
 }
 
+# File streams forget and skip files older than this against the newest one; landed files may be any age.
+ANY_FILE_AGE = "36500d"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""

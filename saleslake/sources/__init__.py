@@ -4,7 +4,6 @@ from saleslake.sources.feeds import customer_rows, profile_lines, purchase_rows,
 from saleslake.sources.files import (
     read_csv,
     read_customers_csv,
-    read_json_lines,
     read_sales_csv,
     scan_landing,
     with_file_origin,
@@ -19,7 +18,6 @@ __all__ = [
     "read_csv",
     "read_customers_csv",
     "read_feed",
-    "read_json_lines",
     "read_sales_csv",
     "scan_landing",
     "with_file_origin",

@@ -5,11 +5,11 @@ header line is skipped, and a malformed record fails the whole load
 (``FAILFAST``). A glob that matches nothing fails with ``PATH_NOT_FOUND``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.schemas import BRONZE_CUSTOMERS, BRONZE_SALES, PROFILE_TEXT
+from saleslake.schemas import BRONZE_CUSTOMERS, BRONZE_SALES
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType) -> DataFrame:
@@ -37,24 +37,17 @@ def read_customers_csv(spark: SparkSession, paths) -> DataFrame:
     return read_csv(spark, paths, BRONZE_CUSTOMERS)
 
 
-def read_json_lines(spark: SparkSession, paths, schema: StructType = PROFILE_TEXT) -> DataFrame:
-    """Read newline-delimited JSON objects into the declared columns.
-
-    Unknown keys are ignored and a missing key is NULL. Values are read as
-    text so that a malformed date can be set aside instead of failing.
-    """
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
+def origin_names() -> tuple[Column, Column]:
+    """Parent folder and base name of each row's file, as they are on disk."""
+    # Paths come percent-encoded, but a literal "+" is not; url_decode would read it as a space.
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    folder, name = (F.url_decode(F.replace(F.element_at(parts, i), F.lit("+"), F.lit("%2B"))) for i in (-2, -1))
+    return folder.alias("src_dir"), name.alias("src_file")
 
 
 def with_file_origin(df: DataFrame) -> DataFrame:
     """Add ``src_dir`` (parent folder name) and ``src_file`` (base name) of each row's file."""
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    return df.select(
-        "*",
-        F.element_at(parts, -2).alias("src_dir"),
-        F.col("_metadata.file_name").alias("src_file"),
-    )
+    return df.select("*", *origin_names())
 
 
 def scan_landing(spark: SparkSession, root: str, pattern: str = "*.csv", schema: StructType = BRONZE_SALES) -> DataFrame:

@@ -72,9 +72,13 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         name = self.name(layer, table)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         if partition_by:
+            # Partition entries keep the folder they were made with, so the table is declared anew; files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        else:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def append(self, layer: str, table: str, df: DataFrame, schema: StructType) -> None:

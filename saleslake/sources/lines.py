@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleslake.sources.files import origin_names
+
 
 def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     """Every line of the text files with its file and 1-based line number.
@@ -22,8 +24,7 @@ def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
     raw = spark.read.text(paths).select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("src_dir"),
-        F.col("_metadata.file_name").alias("src_file"),
+        *origin_names(),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),

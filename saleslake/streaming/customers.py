@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.plans.cleaning import clean_customers
 from saleslake.plans.customers import FIELDS, POSITION
 from saleslake.schemas import LANDED_CUSTOMERS
+from saleslake.session import ANY_FILE_AGE
 
 
 def landed_customers_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of landed customer lines in ``source_dir`` in landing order."""
-    reader = spark.readStream.schema(LANDED_CUSTOMERS)
+    reader = spark.readStream.schema(LANDED_CUSTOMERS).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.functions import parse_trimmed_ymd
 from saleslake.plans.cleaning import clean_sales
 from saleslake.schemas import LANDED_SALES, SILVER_SALES
+from saleslake.session import ANY_FILE_AGE
 from saleslake.sources.lakehouse import Lakehouse
 
 LINE_ID = ["src_dir", "src_file", "line_no"]
@@ -30,7 +31,7 @@ LINE_ID = ["src_dir", "src_file", "line_no"]
 
 def landed_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of landed sales lines in ``source_dir`` in landing order."""
-    reader = spark.readStream.schema(LANDED_SALES)
+    reader = spark.readStream.schema(LANDED_SALES).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
@@ -250,6 +251,7 @@ def load_new_sales_files(spark: SparkSession, sales_files: str, table_path: str,
 
     raw = (
         spark.readStream.schema(BRONZE_SALES)
+        .option("maxFileAge", ANY_FILE_AGE)
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")

@@ -74,7 +74,7 @@ def test_heavy_hitters_with_many_partitions(spark):
     df = spark.range(0, 30000, numPartitions=12).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("k")
     )
-    got = {r[0]: r[1] for r in heavy_hitters(df, "k", 0.01, k=500).collect()}
+    got = {r[0]: r[1] for r in heavy_hitters(df, "k", 0.01, tracked=500).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 10000) <= 30000 / 501
 
 
@@ -87,3 +87,18 @@ def test_sample_is_repeatable_and_near_one_percent(spark, sf001):
     for product, n in total.items():
         assert abs(kept.get(product, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
     assert a.exceptAll(purchase_rows(spark, sf001)).count() == 0
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    from saleslake.operators.sketches import bernoulli_sample
+
+    df = spark.range(20000).selectExpr("id % 9000 AS id", "'x' AS name")
+    draws = [sorted(r.id for r in bernoulli_sample(df.repartition(n), 0.05, 7).collect()) for n in (2, 5)]
+    assert draws[0] == draws[1] and 800 < len(draws[0]) < 1200
+
+
+def test_large_groups_stay_within_two_percent(spark):
+    from saleslake.operators.sketches import distinct_estimate
+
+    df = spark.range(40 * 20000).selectExpr("id % 40 AS g", "CAST(id AS STRING) AS v")
+    assert all(abs(r.estimate - 20000) < 0.03 * 20000 for r in distinct_estimate(df, ["g"], "v").collect())

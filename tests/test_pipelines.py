@@ -235,3 +235,12 @@ def test_dumps_one_at_a_time_equal_the_one_pass_result(spark, files, scratch):
         results.append(sorted((tuple(r) for r in lake.read("silver", "customers").collect()), key=repr))
     assert results[0] == results[1]
     assert [r[1] for r in results[0] if r[0] == "1"] == ["Anna"]
+
+
+def test_replacing_a_partitioned_table_leaves_no_old_partition(lake):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    schema = StructType([StructField("n", IntegerType()), StructField("month", IntegerType())])
+    for rows in ([(1, 9), (2, None)], [(3, 10)], [(4, 10)]):
+        lake.replace("silver", "by_month", lake.spark.createDataFrame(rows, schema), schema, partition_by=("month",))
+        assert [tuple(r) for r in lake.read("silver", "by_month").orderBy("n").collect()] == rows

@@ -1,9 +1,9 @@
-"""Sources: numbered lines across many file splits, and spreading single-split scans."""
+"""Sources: numbered lines across many file splits, and names of landed files."""
 
 import os
 import tempfile
 
-from saleslake.sources.feeds import spread
+from saleslake.sources.files import scan_landing
 from saleslake.sources.lines import read_numbered_lines
 
 
@@ -33,9 +33,8 @@ def test_line_numbers_survive_many_splits(spark):
         assert (r["src_dir"], r["src_file"], r["line_no"]) == (obj["folder"], "lines.json", obj["line"])
 
 
-def test_spread_only_when_the_scan_is_narrower_than_the_slots(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, numPartitions=1)
-    wide = spark.range(0, 100, numPartitions=slots * 2)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    assert spread(wide).rdd.getNumPartitions() == slots * 2
+def test_folder_and_file_names_as_on_disk(spark, tmp_path):
+    (tmp_path / "day 1+2").mkdir()
+    (tmp_path / "day 1+2" / "a b%.csv").write_text("CustomerId,PurchaseDate,Product,Price\n1,2022-09-01,TV,5\n")
+    row = scan_landing(spark, str(tmp_path)).first()
+    assert (row.src_dir, row.src_file) == ("day 1+2", "a b%.csv")

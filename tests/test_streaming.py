@@ -159,3 +159,18 @@ def test_bad_price_stops_the_stream_without_committing(spark, scratch):
     land("d2", "5 dollars", "2022-09-02")
     assert run() is not None
     assert [tuple(r) for r in spark.read.parquet(f"{base}/out").select("price").collect()] == [(5.0,)]
+
+
+def test_old_files_are_loaded_in_later_runs(spark, tmp_path):
+    import os
+    import time
+
+    from saleslake.streaming.sales import load_new_sales_files
+
+    (tmp_path / "in" / "d").mkdir(parents=True)
+    for name, days in (("new", 0), ("old", 30)):
+        path = tmp_path / "in" / "d" / f"{name}.csv"
+        path.write_text(f"CustomerId,PurchaseDate,Product,Price\n{name},2022-09-01,TV,5\n")
+        os.utime(path, (time.time() - days * 86400,) * 2)
+        load_new_sales_files(spark, f"{tmp_path}/in/*/*.csv", f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert sorted(r.client_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["new", "old"]
