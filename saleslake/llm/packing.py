@@ -18,6 +18,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +75,18 @@ class Encoder:
         return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker; later tasks find the words that earlier ones looked up."""
+    return Encoder(path)
+
+
 def pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of every document, numbered within their task and length."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = Encoder(tokenizer_path), TaskContext.get().partitionId(), defaultdict(int)
+        encode, task, seen = encoder(tokenizer_path), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
