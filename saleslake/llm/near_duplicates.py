@@ -5,11 +5,12 @@ into 128 bins and keeps the least hash of each; empty bins borrow from a
 filled bin by a fixed random probe order (optimal densification). Four bins
 make a band, and texts with an equal band share a bucket.
 
-Texts with equal sets are one node. Within a bucket, nodes are compared only
-with a centre, so pairs grow with the bucket's size, not its square. The
-first centre is the bucket's smallest node; further centres under other
-orders are then tried for nodes that are still in different groups. Every
-link is confirmed by the exact overlap of both sets.
+Texts with equal sets are one node. Within a bucket, nodes are first compared
+only with a centre, its smallest node, so pairs grow with the bucket's size,
+not its square. Buckets whose nodes are then still in different groups may
+hide further links. For their nodes, all pairs across groups that can reach
+the threshold are found exactly: such sets share one of their rarest
+shingles. Every link is confirmed by the exact overlap of both sets.
 
 NULL, empty and blank texts have no set and form a group of their own. Texts
 of fewer than five words have one shingle, the whole text. Rows that repeat
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import sieve
@@ -35,8 +36,6 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 ROWS_PER_BAND = 4
-#: Orders of the nodes; a bucket's centre is its smallest node in that order.
-ORDERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 _PROBES = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
 
 
@@ -94,15 +93,47 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs of a bucket's centre and its members, with the order that made them."""
-    centres = buckets.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("members"), *[F.min(F.col("node").bitwiseXOR(F.lit(o))).alias(f"c{i}") for i, o in enumerate(ORDERS)]
-    )
-    each = F.array(*[F.struct(F.lit(i).alias("nth"), F.col(f"c{i}").bitwiseXOR(F.lit(o)).alias("centre")) for i, o in enumerate(ORDERS)])
-    pairs = buckets.join(centres.where("members > 1").select("bucket", each.alias("centres")), "bucket").select("node", F.inline("centres"))
-    ends = F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
-    return pairs.where("node != centre").select(*ends, "nth").groupBy("a", "b").agg(F.min("nth").alias("nth"))
+def _similar_size(n: str, other: str) -> Column:
+    return 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Every node of every bucket with two or more, with the bucket's centre."""
+    buckets = nodes.select("node", "n", F.explode("bands").alias("bucket"))
+    centres = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("node", "n")).alias("centre"))
+    return buckets.join(centres.where("members > 1"), "bucket")
+
+
+def _centre_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a bucket's centre and its other nodes."""
+    pairs = shared.where((F.col("node") != F.col("centre.node")) & _similar_size("n", "centre.n"))
+    return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
+def _open_nodes(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, n, root`` of the buckets that hold several groups and nodes not compared with each other."""
+    rooted = shared.where("members > 2").select("bucket", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rooted.join(mixed, "bucket", "left_semi").select("node", "n", "root").distinct()
+
+
+def _pairs_across_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of ``nodes`` in different groups whose sets can overlap enough.
+
+    With every set in one order, rarest shingles first, two similar sets share
+    a shingle near the start of both: at their first common shingle, enough of
+    either set must still follow.
+    """
+    shingles = sets.join(nodes, "node").select("node", "n", "root", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
+    ordered = shingles.join(counts, "shingle").groupBy("node", "n", "root").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    start = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1).cast("int"))
+    starts = ordered.select("node", "n", "root", F.posexplode(start).alias("at", "s")).where("s.uses > 1").select("s.shingle", "node", "n", "root", "at").checkpoint()
+    other = starts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "at")])
+    left = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
+    enough = (100 + PERCENT) * left >= PERCENT * (F.col("n") + F.col("n_b"))
+    across = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
+    return starts.join(other, "shingle").where(across & enough).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -131,7 +162,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - both
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * both >= PERCENT * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return pairs.join(left, "a").join(right, "b").where(100 * both >= PERCENT * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -139,23 +170,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     sketched = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketches, "doc_id long, n_shingles long, node long, bands array<long>").checkpoint()
     nodes = sketched.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    size = nodes.select("node", "n")
-    pairs = (
-        _candidates(nodes.select("node", F.explode("bands").alias("bucket")))
-        .join(size.select(F.col("node").alias("a"), F.col("n").alias("n_a")), "a")
-        .join(size.select(F.col("node").alias("b"), F.col("n").alias("n_b")), "b")
-        .where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-        .select("a", "b", "nth")
-        .checkpoint()
-    )
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets_of(documents, nodes.select("node", "doc_id").join(ends, "node", "left_semi")).checkpoint()
-    edges = _confirmed(pairs.where("nth = 0"), sets).checkpoint()
-    roots = component_roots(edges).checkpoint()
-    root_a = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
-    root_b = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-    apart = pairs.where("nth > 0").join(root_a, "a", "left").join(root_b, "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    roots = component_roots(edges.unionByName(_confirmed(apart, sets)))
+    shared = _shared_buckets(nodes).checkpoint()
+    sets = _sets_of(documents, nodes.select("node", "doc_id").join(shared, "node", "left_semi")).checkpoint()
+    edges = _confirmed(_centre_pairs(shared), sets).checkpoint()
+    open_nodes = _open_nodes(shared, component_roots(edges)).checkpoint()
+    roots = component_roots(edges.unionByName(_confirmed(_pairs_across_groups(open_nodes, sets), sets)))
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_node = grouped.join(least, "root").select(F.col("node").alias("key"), "component_id")

@@ -94,8 +94,7 @@ def test_line_dedup(texts):
     assert without_repeated_lines(texts([])).count() == 0
 
 
-def test_near_duplicates(texts):
-    rows = some_documents()
+def expected_groups(rows):
     sets = []
     for _, text in rows:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
@@ -103,11 +102,26 @@ def test_near_duplicates(texts):
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            if sets[i] and group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
     least = defaultdict(list)
     for g, (doc_id, _) in zip(group, rows):
         least[g] += [doc_id] * (doc_id is not None)
-    want = Counter((d, len(s), min(least[g], default=None), d is not None and d == min(least[g])) for (d, _), s, g in zip(rows, sets, group))
-    assert Counter(tuple(r) for r in near_duplicate_groups(texts(rows)).collect()) == want
+    return Counter((d, len(s), min(least[g], default=None), d is not None and d == min(least[g])) for (d, _), s, g in zip(rows, sets, group))
+
+
+def test_near_duplicates(texts):
+    rows = some_documents()
+    assert Counter(tuple(r) for r in near_duplicate_groups(texts(rows)).collect()) == expected_groups(rows)
     assert near_duplicate_groups(texts([])).count() == 0
+
+
+def test_near_duplicates_that_no_centre_links(texts):
+    # Each text has its own window of one long passage: only neighbours are similar enough.
+    base, rows = prose(3, 700, 5000), []
+    for i in range(60):
+        at = random.Random(i).randrange(500)
+        rows.append((i, " ".join(base[at : at + 200])))
+    want = expected_groups(rows)
+    assert 1 < sum(kept for *_, kept in want) < 20
+    assert Counter(tuple(r) for r in near_duplicate_groups(texts(rows)).collect()) == want
