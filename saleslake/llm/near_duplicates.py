@@ -6,8 +6,8 @@ filled bin by a fixed random probe order (optimal densification). Four bins
 make a band, and texts with an equal band share a bucket.
 
 Texts with equal sets are one node. Within a bucket, nodes are first compared
-only with a centre, its smallest node, so pairs grow with the bucket's size,
-not its square. Buckets whose nodes are then still in different groups may
+only with two centres, its smallest and its largest node, so pairs grow with
+the bucket's size, not its square. Buckets whose nodes are then still in different groups may
 hide further links. For their nodes, all pairs across groups that can reach
 the threshold are found exactly: such sets share one of their rarest
 shingles. Every link is confirmed by the exact overlap of both sets.
@@ -98,21 +98,22 @@ def _similar_size(n: str, other: str) -> Column:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Every node of every bucket with two or more, with the bucket's centre."""
+    """Every node of every bucket with two or more, with the bucket's two centres."""
     buckets = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("node", "n")).alias("centre"))
+    node = F.struct("node", "n")
+    centres = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.array(F.min(node), F.max(node)).alias("centres"))
     return buckets.join(centres.where("members > 1"), "bucket")
 
 
 def _centre_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of a bucket's centre and its other nodes."""
-    pairs = shared.where((F.col("node") != F.col("centre.node")) & _similar_size("n", "centre.n"))
+    """Pairs ``a, b`` of a bucket's centres and its other nodes."""
+    pairs = shared.select("node", "n", F.explode("centres").alias("centre")).where((F.col("node") != F.col("centre.node")) & _similar_size("n", "centre.n"))
     return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
 def _open_nodes(shared: DataFrame, roots: DataFrame) -> DataFrame:
     """``node, n, root`` of the buckets that hold several groups and nodes not compared with each other."""
-    rooted = shared.where("members > 2").select("bucket", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = shared.where("members > 3").select("bucket", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     return rooted.join(mixed, "bucket", "left_semi").select("node", "n", "root").distinct()
 

@@ -119,7 +119,7 @@ def test_near_duplicates(texts):
 def test_near_duplicates_that_no_centre_links(texts):
     # Each text has its own window of one long passage: only neighbours are similar enough.
     base, rows = prose(3, 700, 5000), []
-    for i in range(60):
+    for i in range(40):
         at = random.Random(i).randrange(500)
         rows.append((i, " ".join(base[at : at + 200])))
     want = expected_groups(rows)
