@@ -7,6 +7,9 @@ inflate or split the reports; these jobs give the corrected figures.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,19 +23,16 @@ FILE_ORDER = ["landed_at", "src_dir", "src_file"]
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Landed sales lines from the first file that delivered their content.
+    """Landed sales lines without the files that are resends.
 
-    Content is the four raw fields (NULLs equal). Lines repeated inside that
-    first file are kept; the same content in later files is dropped.
+    A file is a resend when earlier files already delivered the content (the
+    four raw fields, NULLs equal) of every one of its lines. All other files
+    stay whole, so a repeat purchase in a file with new sales is kept.
     """
-    firsts = rows.groupBy(*CONTENT).agg(F.min(F.struct(*FILE_ORDER)).alias("_first"))
-    cond = None
-    for c in CONTENT:
-        e = rows[c].eqNullSafe(firsts[c])
-        cond = e if cond is None else cond & e
-    for c in FILE_ORDER:
-        cond = cond & (rows[c] == firsts["_first"][c])
-    return rows.join(firsts, cond, "left_semi")
+    firsts = rows.groupBy(*CONTENT).agg(F.min(F.struct(*FILE_ORDER)).alias("first"))
+    with_news = firsts.select(*[F.col(f"first.{c}").alias(f"_{c}") for c in FILE_ORDER]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILE_ORDER])
+    return rows.join(with_news, same, "left_semi")
 
 
 def canonical_states(customers: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def canonical_states(customers: DataFrame) -> DataFrame:
 
 
 def sales_without_resends(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Silver sales with content delivered by several files counted from its first file only."""
+    """Silver sales without the files that only resend lines of earlier files."""
     return clean_sales(first_deliveries(purchase_rows(spark, feeds_dir)).select(*CONTENT))
 
 
@@ -77,12 +77,9 @@ def canonical_state_tv_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 SALES_WITHOUT_RESENDS_SQL = "WITH " + SILVER_SALES_SQL.replace(
     "FROM purchase_rows",
     """FROM (
-    SELECT p.* FROM purchase_rows p JOIN (
-      SELECT CustomerId, PurchaseDate, Product, Price, min((landed_at, src_dir, src_file)) AS f
-      FROM purchase_rows GROUP BY ALL
-    ) q ON p.CustomerId IS NOT DISTINCT FROM q.CustomerId AND p.PurchaseDate IS NOT DISTINCT FROM q.PurchaseDate
-       AND p.Product IS NOT DISTINCT FROM q.Product AND p.Price IS NOT DISTINCT FROM q.Price
-       AND (p.landed_at, p.src_dir, p.src_file) = q.f
+    SELECT * FROM purchase_rows WHERE (landed_at, src_dir, src_file) IN (
+      SELECT min((landed_at, src_dir, src_file)) FROM purchase_rows GROUP BY CustomerId, PurchaseDate, Product, Price
+    )
   )""",
 ) + " SELECT * FROM silver_sales"
 

@@ -16,7 +16,7 @@ job resumes where it left off, and every sink is exactly-once:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -124,75 +124,79 @@ def start_product_totals(
     return _trigger(writer, until_caught_up).start()
 
 
+DAILY_PARTS = (
+    "purchase_date date, product_name string, sales long, revenue double, dropped_late long, last_landed timestamp_ntz, batch_id long"
+)
+
+
+def _closes(late_days: int) -> Column:
+    """When a purchase day stops accepting lines."""
+    return F.to_timestamp(F.date_add("purchase_date", late_days + 1)).cast("timestamp_ntz")
+
+
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a batch's rows to a partition of its own, which a replay replaces."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def start_daily_product_counts(
-    stream: DataFrame, lake: Lakehouse, checkpoint: str, late_days: int = 3, until_caught_up: bool = True
-) -> list[StreamingQuery]:
+    stream: DataFrame, table_path: str, checkpoint: str, late_days: int = 3, until_caught_up: bool = True
+) -> StreamingQuery:
     """Per purchase day and product counts, accepting lines up to ``late_days`` days late.
 
     A line counts when it lands before the start of day purchase_date +
-    late_days + 1; later lines are dropped and counted in
-    gold.daily_product_progress, which also records the latest arrival, so
-    that a day is final once that arrival reaches its cut-off
-    (:func:`closed_days`). The watermark on the purchase day lets Spark
-    forget days that can no longer change.
+    late_days + 1, whatever dates other lines carry; later lines are dropped
+    and counted. Every batch adds its partial counts under
+    ``table_path``/parts, which :func:`daily_product_counts` sums. A day is
+    appended to ``table_path``/closed once an arrival reaches its cut-off
+    and it can no longer change, as files are read in landing order.
     """
-    from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-    schema = StructType(
-        [
-            StructField("purchase_date", DateType(), True),
-            StructField("product_name", StringType(), True),
-            StructField("sales", LongType(), True),
-            StructField("revenue", DoubleType(), True),
-        ]
-    )
-    progress_schema = StructType(
-        [StructField("dropped_late", LongType(), True), StructField("last_landed", TimestampNTZType(), True)]
-    )
-    cleaned = clean_sales(stream).where(F.col("purchase_date").isNotNull())
-    cutoff = F.to_timestamp(F.date_add("purchase_date", late_days + 1)).cast("timestamp_ntz")
-    on_time = F.col("landed_at") < cutoff
-    counts = (
-        cleaned.where(on_time)
-        .withColumn("_day_ts", F.to_timestamp("purchase_date"))
-        .withWatermark("_day_ts", f"{late_days + 1} days")
-        .groupBy("_day_ts", "purchase_date", "product_name")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"))
-        .drop("_day_ts")
-    )
-    q1 = _trigger(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .foreachBatch(_upsert_groups(lake, "gold", "daily_product_counts", ["purchase_date", "product_name"], schema)),
-        until_caught_up,
-    ).start()
-    cleaned_progress = clean_sales(stream).select("purchase_date", "landed_at")
-    progress = cleaned_progress.agg(
-        F.sum(
-            (F.col("purchase_date").isNotNull() & (F.col("landed_at") >= cutoff)).cast("long")
-        ).alias("dropped_late"),
-        F.max("landed_at").alias("last_landed"),
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = clean_sales(batch).withColumn("on_time", F.col("landed_at") < _closes(late_days))
+        partial = lines.groupBy("purchase_date", "product_name").agg(
+            F.count_if("on_time").alias("sales"),
+            F.sum(F.when(F.col("on_time"), F.col("price"))).alias("revenue"),
+            F.count_if(~F.col("on_time")).alias("dropped_late"),
+            F.max("landed_at").alias("last_landed"),
+        )
+        _write_batch(partial, batch_id, f"{table_path}/parts")
+        parts = _daily_parts(batch.sparkSession, table_path).where(F.col("batch_id") <= batch_id)
+        earlier = F.when(F.col("batch_id") < batch_id, F.col("last_landed"))
+        now, before = parts.agg(F.max("last_landed").cast("string"), F.max(earlier).cast("string")).first()
+        closed = F.col("closes") <= F.lit(now).cast("timestamp_ntz")
+        if before:
+            closed &= F.col("closes") > F.lit(before).cast("timestamp_ntz")
+        days = parts.withColumn("closes", _closes(late_days)).where(closed)
+        _write_batch(_daily_totals(days), batch_id, f"{table_path}/closed")
+
+    return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), until_caught_up).start()
+
 
-    def write_progress(batch: DataFrame, batch_id: int) -> None:
-        lake.replace("gold", "daily_product_progress", batch, progress_schema)
+def _daily_parts(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(DAILY_PARTS).parquet(f"{table_path}/parts")
 
-    q2 = _trigger(
-        progress.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint}/progress")
-        .foreachBatch(write_progress),
-        until_caught_up,
-    ).start()
-    return [q1, q2]
 
+def _daily_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.where("sales > 0").groupBy("purchase_date", "product_name")
+    return totals.agg(F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))
 
-def closed_days(lake: Lakehouse, late_days: int = 3) -> DataFrame:
-    """Rows of gold.daily_product_counts whose day can no longer change."""
-    last = lake.read("gold", "daily_product_progress").select("last_landed")
-    counts = lake.read("gold", "daily_product_counts")
-    return counts.join(
-        F.broadcast(last), F.to_timestamp(F.date_add("purchase_date", late_days + 1)).cast("timestamp_ntz") <= F.col("last_landed")
-    ).drop("last_landed")
+
+def daily_product_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Sales and revenue per purchase day and product over all batches so far."""
+    return _daily_totals(_daily_parts(spark, table_path))
+
+
+def dropped_late_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row: how many dated lines came too late to count (``dropped_late``)."""
+    return _daily_parts(spark, table_path).agg(F.coalesce(F.sum("dropped_late"), F.lit(0)).alias("dropped_late"))
+
+
+def closed_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """Counts of the days that can no longer change, each appended once."""
+    columns = "purchase_date date, product_name string, sales long, revenue double"
+    return spark.read.schema(columns).parquet(f"{table_path}/closed")
 
 
 def start_state_tv_counts(
@@ -219,15 +223,8 @@ def start_state_tv_counts(
         sales = clean_sales(batch).where(F.col("product_name") == F.lit(product))
         per_client = sales.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
         current = customers().select("client_id", "state")
-        counts = (
-            per_client.join(current, "client_id", "left")
-            .groupBy("state")
-            .agg(F.sum("n").cast("bigint").alias("sales"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            table_path
-        )
+        counts = per_client.join(current, "client_id", "left").groupBy("state").agg(F.sum("n").cast("bigint").alias("sales"))
+        _write_batch(counts, batch_id, table_path)
 
     return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), until_caught_up).start()
 

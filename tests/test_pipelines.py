@@ -244,3 +244,13 @@ def test_replacing_a_partitioned_table_leaves_no_old_partition(lake):
     for rows in ([(1, 9), (2, None)], [(3, 10)], [(4, 10)]):
         lake.replace("silver", "by_month", lake.spark.createDataFrame(rows, schema), schema, partition_by=("month",))
         assert [tuple(r) for r in lake.read("silver", "by_month").orderBy("n").collect()] == rows
+
+
+def test_only_whole_resent_files_are_dropped(spark):
+    # Made-up lines: the second file repeats a purchase beside a new one, the third only resends the first.
+    from saleslake.plans.corrections import first_deliveries
+
+    lines = [("a.csv", "TV"), ("a.csv", "PC"), ("b.csv", "TV"), ("b.csv", "Radio"), ("c.csv", "PC"), ("c.csv", "TV")]
+    rows = [("1", "2022-09-01", product, None, "d", file, i, f"2022-09-01 0{'abc'.index(file[0])}:00:00") for i, (file, product) in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "CustomerId string, PurchaseDate string, Product string, Price string, src_dir string, src_file string, line_no long, landed_at string")
+    assert sorted(r.line_no for r in first_deliveries(frame).collect()) == [0, 1, 2, 3]

@@ -77,9 +77,7 @@ def test_stream_totals_and_daily_counts(spark, sf0001, sales_files, scratch):
 
     def start():
         stream = ss.landed_sales_stream(spark, f"{base}/src", 5)
-        return [ss.start_product_totals(stream, lake, f"{base}/cp1")] + ss.start_daily_product_counts(
-            stream, lake, f"{base}/cp2"
-        )
+        return [ss.start_product_totals(stream, lake, f"{base}/cp1"), ss.start_daily_product_counts(stream, f"{base}/daily", f"{base}/cp2")]
 
     run_in_two_waves(sales_files, f"{base}/src", start)
     totals = {r[0]: (r[1], r[2]) for r in lake.read("gold", "product_totals").collect()}
@@ -88,11 +86,28 @@ def test_stream_totals_and_daily_counts(spark, sf0001, sales_files, scratch):
     want = {r[0]: (r[1], r[2]) for r in per_product.collect()}
     assert totals.keys() == want.keys()
     assert all(totals[k][0] == want[k][0] and abs((totals[k][1] or 0) - (want[k][1] or 0)) < 1e-6 for k in want)
-    counted = lake.read("gold", "daily_product_counts").agg({"sales": "sum"}).first()[0]
-    dropped = lake.read("gold", "daily_product_progress").first()["dropped_late"]
-    assert counted + dropped == sales.where("purchase_date IS NOT NULL").count()
-    closed = ss.closed_days(lake).count()
-    assert 0 < closed <= lake.read("gold", "daily_product_counts").count()
+    counts = ss.daily_product_counts(spark, f"{base}/daily")
+    dropped = ss.dropped_late_lines(spark, f"{base}/daily").first()["dropped_late"]
+    assert counts.agg({"sales": "sum"}).first()[0] + dropped == sales.where("purchase_date IS NOT NULL").count()
+    closed, last = ss.closed_days(spark, f"{base}/daily"), spark.read.parquet(f"{sf0001}/purchase_rows.parquet").agg({"landed_at": "max"}).first()[0]
+    final = counts.where(F.date_add("purchase_date", 4) <= F.lit(last.date()))
+    key = ["purchase_date", "product_name", "sales"]
+    assert 0 < closed.count() and Counter(map(tuple, closed.select(key).collect())) == Counter(map(tuple, final.select(key).collect()))
+
+
+def test_a_future_purchase_date_changes_no_other_day(spark, scratch):
+    # Made-up landed lines, one file a day; the first one holds a mistyped year.
+    base = f"{scratch}/future-{uuid.uuid4().hex[:8]}"
+    for day, dates in ((1, ["2032-09-01", "2022-09-01"]), (2, ["2022-09-02"]), (3, ["2022-09-03", "2022-08-01"])):
+        rows = [("1", date, "TV", "5", f"d{day}", "a.csv", i, f"2022-09-0{day} 12:00:00") for i, date in enumerate(dates)]
+        frame = spark.createDataFrame(rows, "CustomerId string, PurchaseDate string, Product string, Price string, src_dir string, src_file string, line_no long, landed_at string")
+        frame.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(f"{base}/src")
+        query = ss.start_daily_product_counts(ss.landed_sales_stream(spark, f"{base}/src"), f"{base}/daily", f"{base}/cp")
+        query.awaitTermination()
+    got = {str(r.purchase_date): (r.sales, r.revenue) for r in ss.daily_product_counts(spark, f"{base}/daily").collect()}
+    assert got == dict.fromkeys(["2022-09-01", "2022-09-02", "2022-09-03", "2032-09-01"], (1, 5.0))
+    assert ss.dropped_late_lines(spark, f"{base}/daily").first()[0] == 1
+    assert ss.closed_days(spark, f"{base}/daily").count() == 0
 
 
 def test_stream_customer_snapshot_equals_batch(spark, sf0001, scratch):
