@@ -36,6 +36,7 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 ROWS_PER_BAND = 4
+PARITY_BITS = 512
 _PROBES = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
 
 
@@ -71,6 +72,15 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For every slot of the hash range, whether it holds an odd number of the shingles, as bits of 64-bit numbers.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def node_of(shingles: np.ndarray) -> int | None:
     """Signed 64-bit id of a set; None for the empty set."""
     if not len(shingles):
@@ -123,22 +133,25 @@ def _pairs_across_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     With every set in one order, rarest shingles first, two similar sets share
     a shingle near the start of both: at their first common shingle, enough of
-    either set must still follow.
+    either set must still follow. Sets whose parities differ in too many bits
+    cannot overlap enough either.
     """
-    shingles = sets.join(nodes, "node").select("node", "n", "root", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(nodes, "node").select("node", "n", "root", "parity", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
-    ordered = shingles.join(counts, "shingle").groupBy("node", "n", "root").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    ordered = shingles.join(counts, "shingle").groupBy("node", "n", "root", "parity").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
     start = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1).cast("int"))
-    starts = ordered.select("node", "n", "root", F.posexplode(start).alias("at", "s")).where("s.uses > 1").select("s.shingle", "node", "n", "root", "at").checkpoint()
-    other = starts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "at")])
+    starts = ordered.select("node", "n", "root", "parity", F.posexplode(start).alias("at", "s")).where("s.uses > 1").select("s.shingle", "node", "n", "root", "parity", "at").checkpoint()
+    other = starts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "parity", "at")])
     left = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
-    enough = (100 + PERCENT) * left >= PERCENT * (F.col("n") + F.col("n_b"))
+    sizes = F.col("n") + F.col("n_b")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64))
+    enough = ((100 + PERCENT) * left >= PERCENT * sizes) & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
     across = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
     return starts.join(other, "shingle").where(across & enough).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Full shingle sets of the nodes in ``wanted`` (``node, doc_id``), read from one document each."""
+    """Full shingle sets, with their parities, of the nodes in ``wanted`` (``node, doc_id``), read from one document each."""
     keys = wanted.select(F.col("node").bitwiseXOR(F.coalesce("doc_id", F.lit(0))).alias("key"))
     bitmap = documents.sparkSession.sparkContext.broadcast(sieve.build(keys))
 
@@ -149,11 +162,10 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 nodes = np.array([node_of(s) or 0 for s in sets], np.int64)
                 ids = batch.column(0).slice(first, len(texts)).fill_null(0).to_numpy(zero_copy_only=False)
                 picked = np.flatnonzero(sieve.holds(bitmap.value, (nodes ^ ids).view(np.uint64))).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[picked]), pa.array([sets[i].view(np.int64) for i in picked], pa.list_(pa.int64()))], names=["node", "shingles"]
-                )
+                lists = [pa.array([f(sets[i]) for i in picked], pa.list_(pa.int64())) for f in (lambda s: s.view(np.int64), parity)]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[picked]), *lists], names=["node", "shingles", "parity"])
 
-    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, shingles array<long>")
+    found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, shingles array<long>, parity array<long>")
     return found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
