@@ -36,7 +36,7 @@ SHINGLE = 5
 PERCENT = 75
 BINS = 128
 ROWS_PER_BAND = 4
-PARITY_BITS = 512
+PARITY_BITS = 256
 _PROBES = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
 
 
@@ -136,18 +136,19 @@ def _pairs_across_groups(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     either set must still follow. Sets whose parities differ in too many bits
     cannot overlap enough either.
     """
-    shingles = sets.join(nodes, "node").select("node", "n", "root", "parity", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
-    ordered = shingles.join(counts, "shingle").groupBy("node", "n", "root", "parity").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    ordered = shingles.join(counts, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
     start = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1).cast("int"))
-    starts = ordered.select("node", "n", "root", "parity", F.posexplode(start).alias("at", "s")).where("s.uses > 1").select("s.shingle", "node", "n", "root", "parity", "at").checkpoint()
-    other = starts.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "parity", "at")])
-    left = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
-    sizes = F.col("n") + F.col("n_b")
-    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64))
+    known = ordered.join(nodes, "node").join(sets.select("node", "parity"), "node")
+    starts = known.select("node", "n", "root", "parity", F.posexplode(start).alias("at", "s")).where("s.uses > 1").select("s.shingle", "node", "n", "root", "parity", "at").checkpoint()
+    sizes = F.col("a.n") + F.col("b.n")
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    differ = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64))
     enough = ((100 + PERCENT) * left >= PERCENT * sizes) & ((100 + PERCENT) * differ <= (100 - PERCENT) * sizes)
-    across = (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b"))
-    return starts.join(other, "shingle").where(across & enough).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+    across = (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    same = F.col("a.shingle") == F.col("b.shingle")
+    return starts.alias("a").join(starts.alias("b"), same & across & enough).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -186,8 +187,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = _shared_buckets(nodes).checkpoint()
     sets = _sets_of(documents, nodes.select("node", "doc_id").join(shared, "node", "left_semi")).checkpoint()
     edges = _confirmed(_centre_pairs(shared), sets).checkpoint()
-    open_nodes = _open_nodes(shared, component_roots(edges)).checkpoint()
-    roots = component_roots(edges.unionByName(_confirmed(_pairs_across_groups(open_nodes, sets), sets)))
+    first = component_roots(edges)
+    open_nodes = _open_nodes(shared, first).checkpoint()
+    across = _confirmed(_pairs_across_groups(open_nodes, sets), sets)
+    roots = component_roots(first.toDF("src", "dst").unionByName(across))
     grouped = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_node = grouped.join(least, "root").select(F.col("node").alias("key"), "component_id")
