@@ -1,15 +1,15 @@
 """Delete runs of lines that already occurred earlier in the corpus.
 
-A window is ``RUN`` consecutive non-blank lines. Its least line hash is its
-fingerprint, so two texts that share a window share a fingerprint: only
+A window is ``RUN`` consecutive non-blank lines, or fewer that together hold
+``WORDS`` words. Its least line hash is its fingerprint, so two texts that share a window share a fingerprint: only
 windows whose fingerprint recurs take part in the search. A window that also
 starts earlier (smaller doc_id, or earlier in the same text) is deleted; all
 deleted windows of a text together are the repeated runs, extended both ways
 as far as they match. Lines are compared without outer spaces, on the input,
 not on what is left. Everything is DataFrame expressions.
 
-NULL texts have no lines and stay NULL. Texts with fewer than ``RUN``
-non-blank lines are unchanged. Rows with the same doc_id and text are one
+NULL texts have no lines and stay NULL. Texts without a window are unchanged.
+Rows with the same doc_id and text are one
 text: neither is earlier than the other. A NULL doc_id comes first.
 """
 
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from saleslake.session import ensure_checkpoint_dir
 
 RUN = 3
+WORDS = 50
+#: Between words; scripts written without spaces (Thai to Khmer, kana, Han) count every character as one.
+_BORDER = r" +|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])(?! |$)"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,32 +33,46 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _words(line: Column) -> Column:
+    """Number of words, ``WORDS`` at most; the plain border is faster and enough for ASCII."""
+    return F.size(F.when(F.octet_length(line) == F.length(line), F.split(line, " +", WORDS)).otherwise(F.split(line, _BORDER, WORDS)))
+
+
 def _full_lines(text: Column) -> Column:
-    """Hash and number of every non-blank line."""
+    """Hash, number and words (``WORDS`` at most) of every non-blank line."""
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.trim(F.translate(line, "\r\t", "  ")).alias("line"), i.alias("i")))
-    return F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(F.xxhash64(x["line"]).alias("h"), x["i"].alias("i")))
+    return F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(F.xxhash64(x["line"]).alias("h"), x["i"].alias("i"), _words(x["line"]).alias("words")))
 
 
 def _windows(full: Column) -> Column:
-    """Fingerprint, its line, hash and line numbers of every window; NULL if there is none."""
+    """First line, fingerprint, its line, hash and line numbers of every window."""
+
+    def of_length(n: int) -> Column:
+        def lines(at: Column) -> list[Column]:
+            return [F.get(full, at + j) for j in range(n)]
+
+        def window(at: Column) -> Column:
+            run = lines(at)
+            least = F.array_min(F.array(*[x["h"] for x in run]))
+            line = F.coalesce(*[F.when(x["h"] == least, x["i"]) for x in run])
+            return F.struct(
+                at.alias("at"), least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[x["i"] for x in run]).alias("lines")
+            )
 
-    def window(at: Column) -> Column:
-        run = [F.get(full, at + j) for j in range(RUN)]
-        least = F.least(*[x["h"] for x in run])
-        line = F.coalesce(*[F.when(x["h"] == least, x["i"]) for x in run])
-        return F.struct(
-            least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[x["i"] for x in run]).alias("lines")
-        )
+        starts = F.when(F.size(full) >= n, F.sequence(F.lit(0), F.size(full) - n)).otherwise(F.array().cast("array<int>"))
+        if n < RUN:
+            starts = F.filter(starts, lambda at: sum((x["words"] for x in lines(at)), F.lit(0)) >= WORDS)
+        return F.transform(starts, window)
 
-    return F.when(F.size(full) >= RUN, F.transform(F.sequence(F.lit(0), F.size(full) - RUN), window))
+    return F.concat(*[of_length(n) for n in range(1, RUN + 1)])
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc, text_key, repeated``: numbers of the lines to delete, for texts that have any."""
-    found = documents.where(F.instr("text", "\n") > 0).select(
+    found = documents.where(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_key"), _with(_full_lines(F.col("text")), _windows).alias("windows")
     )
-    rows = found.select("doc", "text_key", F.posexplode("windows").alias("at", "w")).select("doc", "text_key", "at", "w.*")
+    rows = found.select("doc", "text_key", F.explode("windows").alias("w")).select("doc", "text_key", "w.*")
     rows = rows.checkpoint()
     chosen = rows.select("doc", "text_key", "fingerprint", "line").distinct()
     recurring = chosen.groupBy("fingerprint").count().where("count > 1").select("fingerprint")

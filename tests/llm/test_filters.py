@@ -94,6 +94,17 @@ def test_line_dedup(texts):
     assert without_repeated_lines(texts([])).count() == 0
 
 
+def test_line_dedup_of_short_runs_with_many_words(texts):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    long, half, other, short, unspaced = words("a", 50), words("b", 25), words("c", 25), words("d", 49), "\u6f22\u5b57" * 25
+    rows = [(1, long), (2, f"{half}\n\n{other}\n{short}"), (3, unspaced), (4, long), (5, f"new\n{long} \nend"), (6, f"x\n{half}\n{other}"), (7, f"{other}\n{half}"), (8, short), (9, unspaced), (10, unspaced[1:])]
+    got = {r.doc_id: (r.text, r._deleted_lines) for r in without_repeated_lines(texts(rows)).collect()}
+    want = {i: (t, 0) for i, t in rows} | {4: ("", 1), 5: ("new\nend", 1), 6: ("x", 2), 9: ("", 1)}
+    assert got == want
+
+
 def expected_groups(rows):
     sets = []
     for _, text in rows:
