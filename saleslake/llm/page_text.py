@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 from saleslake.session import ensure_checkpoint_dir
 
 MIN_PAGES = 5
-#: Elements nested deeper are read as parts of the one at this depth.
-MAX_DEPTH = 200
 MIN_SHARE = 0.05
 #: Elements that never hold an article's own text.
 DROPPED = frozenset("nav header footer aside form script style noscript template head title button select textarea iframe svg dialog menu".split())
@@ -61,6 +60,7 @@ def parse(page: str) -> Part:
     """Tree of a page; end tags without a start are ignored, open elements end with their parent."""
     root = Part("")
     stack, at = [root], 0
+    unclosed: Counter[str] = Counter()
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             stack[-1].content.append(page[at : token.start()])
@@ -69,54 +69,78 @@ def parse(page: str) -> Part:
         if not name:
             continue
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            if depth:
-                del stack[depth:]
+            while unclosed[name]:
+                closed = stack.pop().name
+                unclosed[closed] -= 1
+                if closed == name:
+                    break
             continue
         if name in ("p", "li") and stack[-1].name == name:
             stack.pop()
+            unclosed[name] -= 1
         part = Part(name, token[4])
         stack[-1].content.append(part)
-        if name not in VOID and not token[4].endswith("/") and len(stack) < MAX_DEPTH:
+        if name not in VOID and not token[4].endswith("/"):
             stack.append(part)
+            unclosed[name] += 1
     if at < len(page):
         stack[-1].content.append(page[at:])
     return root
 
 
-def marks(part: Part, found: dict[int, None]) -> str:
-    """Hash every container below ``part`` into ``found``; returns what ``part`` holds."""
-    held = "\x00".join(x if isinstance(x, str) else marks(x, found) for x in part.content)
-    if part.name in CONTAINERS:
-        part.mark = xxhash.xxh3_64_intdigest(f"{part.name}\x01{held}".encode("utf-8", "replace")) - (1 << 63)
-        found[part.mark] = None
-        return str(part.mark)
-    return f"{part.name}\x01{held}"
+def marks(root: Part) -> list[int]:
+    """Hash every container below ``root`` with all it holds; returns the distinct hashes."""
+    found: dict[int, None] = {}
+    held: list[list[str]] = [[]]
+    todo: list[str | Part | tuple[Part]] = [root]
+    while todo:
+        x = todo.pop()
+        if isinstance(x, str):
+            held[-1].append(x)
+        elif isinstance(x, Part):
+            if x.name in CONTAINERS:
+                held.append([])
+            held[-1].append(f"{x.name}\x01")
+            todo.append((x,))
+            todo.extend(reversed(x.content))
+        elif x[0].name in CONTAINERS:
+            x[0].mark = xxhash.xxh3_64_intdigest("\x00".join(held.pop()).encode("utf-8", "replace")) - (1 << 63)
+            found[x[0].mark] = None
+            held[-1].append(str(x[0].mark))
+        else:
+            held[-1].append("\x02")
+    return list(found)
 
 
-def _articles(part: Part) -> list[Part]:
-    if part.name in ("article", "main"):
-        return [part]
-    return [a for x in part.content if isinstance(x, Part) and not x.dropped for a in _articles(x)]
+def _articles(root: Part) -> list[Part]:
+    found, todo = [], [root]
+    while todo:
+        part = todo.pop()
+        if part.name in ("article", "main"):
+            found.append(part)
+        else:
+            todo.extend(x for x in reversed(part.content) if isinstance(x, Part) and not x.dropped)
+    return found
 
 
 def _write(part: Part, templates: set[int], out: list[str]) -> None:
-    border = "" if part.name in INLINE else "\n"
-    out.append(border)
-    for x in part.content:
+    todo: list[str | Part] = [part]
+    while todo:
+        x = todo.pop()
         if isinstance(x, str):
             out.append(html.unescape(x))
-        elif x.dropped or x.mark and x.mark in templates:
-            out.append("" if x.name in INLINE else "\n")
-        else:
-            _write(x, templates, out)
-    out.append(border)
+            continue
+        border = "" if x.name in INLINE else "\n"
+        out.append(border)
+        if x is part or not (x.dropped or x.mark and x.mark in templates):
+            todo.append(border)
+            todo.extend(reversed(x.content))
 
 
 def main_text(page: str, templates: set[int]) -> str:
     """Text of the article, or of the whole page if it marks none, without template parts."""
     root, out = parse(page), []
-    marks(root, {})
+    marks(root)
     for part in _articles(root) or [root]:
         _write(part, templates, out)
     return " ".join("".join(out).split())
@@ -124,11 +148,7 @@ def main_text(page: str, templates: set[int]) -> str:
 
 def _marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for page in batch.column(2):
-            own: dict[int, None] = {}
-            marks(parse(page.as_py() or ""), own)
-            found.append(list(own))
+        found = [marks(parse(page.as_py() or "")) for page in batch.column(2)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["key", "host", "marks"])
 
 

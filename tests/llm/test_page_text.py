@@ -23,6 +23,9 @@ def test_main_text(page, text):
 
 def test_deep_nesting_and_long_pages():
     assert main_text("<div>" * 3000 + "x" + "</div>" * 3000, set()) == "x"
+    assert main_text("<div><article>" + "<div>" * 3000 + "x" + "</div>" * 3000 + "<p>after</p></article></div>", set()) == "x after"
+    assert main_text("<div><article><table>" + "<tr><td>x" * 300 + "</table><p>after</article></div>", set()) == "x " * 300 + "after"
+    assert len(main_text("<b>" * 100_000 + "x</i>" * 100_000, set())) == 100_000
     assert len(main_text("<p>" + "word " * 400_000, set())) == 5 * 400_000 - 1
 
 
