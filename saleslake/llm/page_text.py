@@ -5,7 +5,8 @@ pages of a host each hash occurs; containers that recur on many pages are
 templates and are deleted with their content. Paragraphs, headings and inline
 elements are never templates: an article may quote the same sentence often.
 Elements that never hold an article (navigation, forms, scripts, ...) go
-everywhere, and if a page marks its article, nothing outside counts.
+everywhere, and if a page marks its article, nothing outside counts. A form or
+a part named like a side part stays if it holds the only article.
 
 NULL and empty pages have an empty text. Rows that repeat are judged alike.
 A page without a host counts with the other pages without one.
@@ -31,10 +32,14 @@ MIN_SHARE = 0.05
 DROPPED = frozenset("nav header footer aside form script style noscript template head title button select textarea iframe svg dialog menu".split())
 #: Elements that can be part of a site's template.
 CONTAINERS = frozenset("div section ul ol table dl details figure nav header footer aside form".split())
+#: Elements that hold the article; ``main`` is the surer sign, as side parts list other articles.
+HOLDS = {"article": 1, "main": 2}
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr del ins label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class or id of parts that are not the article.
-SIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|menu|nav|navbar|breadcrumbs?|sidebar|cookies?|consent|notice|newsletter|subscribe|comments?|related|share|social|footer|popup|modal)(?:$|[\s_-])", re.I)
+#: Classes, ids and roles of parts that are not the article: side words, alone or with words for a place or a box.
+_SIDE = "ads?|adverts?|advertisement|banner|sponsored|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|cookies?|consent|notice|newsletter|subscribe|comments?|related|share|social|footer|popup|modal"
+_BOX = "area|bar|block|bottom|box|buttons?|container|form|icons?|inner|items?|links?|list|main|posts?|primary|secondary|section|site|slot|top|unit|widget|wrap|wrapper"
+SIDE_NAME = re.compile(rf"(?<!\S)(?:(?:{_BOX}|[0-9]+)[_-]+)*+(?:{_SIDE})(?:[_-]+(?:{_SIDE}|{_BOX}|[0-9]+)(?![^\s_-]))*+(?!\S)", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -46,14 +51,19 @@ _TOKEN = re.compile(
 class Part:
     """An element: its name, its texts and parts in order."""
 
-    __slots__ = ("name", "dropped", "content", "mark")
+    __slots__ = ("name", "dropped", "content", "mark", "holds")
 
     def __init__(self, name: str, attributes: str = ""):
         self.name = name
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        self.dropped = name in DROPPED or bool(names and name not in ("html", "body", "article", "main") and SIDE_WORDS.search(names))
+        self.dropped = name in DROPPED or bool(names and name not in ("html", "body", "article", "main") and SIDE_NAME.search(names))
         self.content: list[str | Part] = []
         self.mark = 0
+        self.holds = 0
+
+    def aside(self, least: int) -> bool:
+        """Whether the part is left out; forms and named parts stay if they hold an article (``least`` 1) or the main element (2)."""
+        return self.dropped and (self.holds < least or self.name in DROPPED and self.name != "form")
 
 
 def parse(page: str) -> Part:
@@ -80,6 +90,11 @@ def parse(page: str) -> Part:
             unclosed[name] -= 1
         part = Part(name, token[4])
         stack[-1].content.append(part)
+        if name in HOLDS:
+            for outer in reversed(stack):
+                if outer.holds >= HOLDS[name]:
+                    break
+                outer.holds = HOLDS[name]
         if name not in VOID and not token[4].endswith("/"):
             stack.append(part)
             unclosed[name] += 1
@@ -116,14 +131,14 @@ def _articles(root: Part) -> list[Part]:
     found, todo = [], [root]
     while todo:
         part = todo.pop()
-        if part.name in ("article", "main"):
+        if part.name in HOLDS:
             found.append(part)
         else:
-            todo.extend(x for x in reversed(part.content) if isinstance(x, Part) and not x.dropped)
+            todo.extend(x for x in reversed(part.content) if isinstance(x, Part) and not x.aside(2))
     return found
 
 
-def _write(part: Part, templates: set[int], out: list[str]) -> None:
+def _write(part: Part, templates: set[int], out: list[str], least: int) -> None:
     todo: list[str | Part] = [part]
     while todo:
         x = todo.pop()
@@ -132,7 +147,7 @@ def _write(part: Part, templates: set[int], out: list[str]) -> None:
             continue
         border = "" if x.name in INLINE else "\n"
         out.append(border)
-        if x is part or not (x.dropped or x.mark and x.mark in templates):
+        if x is part or not (x.aside(least) or x.mark and x.mark in templates):
             todo.append(border)
             todo.extend(reversed(x.content))
 
@@ -141,8 +156,9 @@ def main_text(page: str, templates: set[int]) -> str:
     """Text of the article, or of the whole page if it marks none, without template parts."""
     root, out = parse(page), []
     marks(root)
-    for part in _articles(root) or [root]:
-        _write(part, templates, out)
+    articles = _articles(root)
+    for part in articles or [root]:
+        _write(part, templates, out, 2 if articles else 1)
     return " ".join("".join(out).split())
 
 

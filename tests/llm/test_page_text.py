@@ -10,6 +10,11 @@ from saleslake.llm.page_text import main_text, page_texts
     [
         ("<html><head><title>T</title></head><body><nav>n</nav><article><h1>A &amp; B</h1><p>x<b>y</b>z \n w<p>q<br>r</article><footer>f</footer>", "A & B xyz w q r"),
         ("<article>a<div class='comments'>no</div><aside>no</aside><form>no</form><script>'</p>'</script><!-- <p> -->b</article>", "a b"),
+        ("<div class='site-content has-sidebar'><div class='post no-comments'><article>a</article></div></div>", "a"),
+        ("<div class='site-content has-sidebar'>a<div class='comment-list'>no</div><div id='site-footer'>no</div><div class='x ad-wrapper'>no</div></div>", "a"),
+        ("<form id='page'><nav>n</nav><main>a</main></form><div class='related'><article>no</article></div>", "a"),
+        ("<div class='sidebar'><article>a</article></div>", "a"),
+        ("<div>a</div><aside><article>no</article></aside>", "a"),
         ("plain &lt;text&gt; &#233;", "plain <text> é"),
         ("<p>a</i></p></div>b < c <p title='>'>d", "a b < c d"),
         ('<p class="x>a</p>', "a"),
