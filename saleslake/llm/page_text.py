@@ -2,7 +2,8 @@
 
 Every container element is hashed with all it holds. Spark counts on how many
 pages of a host each hash occurs; containers that recur on many pages are
-templates and are deleted with their content. Paragraphs, headings and inline
+templates and are deleted with their content. Pages with the same text count
+as one, so copies of an article do not make it a template. Paragraphs, headings and inline
 elements are never templates: an article may quote the same sentence often.
 Elements that never hold an article (navigation, forms, scripts, ...) go
 everywhere, and if a page marks its article, nothing outside counts. A form or
@@ -28,6 +29,8 @@ from saleslake.session import ensure_checkpoint_dir
 
 MIN_PAGES = 5
 MIN_SHARE = 0.05
+#: Stands among a page's marks for the page itself.
+PAGE = 0
 #: Elements that never hold an article's own text.
 DROPPED = frozenset("nav header footer aside form script style noscript template head title button select textarea iframe svg dialog menu".split())
 #: Elements that can be part of a site's template.
@@ -152,20 +155,30 @@ def _write(part: Part, templates: set[int], out: list[str], least: int) -> None:
             todo.extend(reversed(x.content))
 
 
-def main_text(page: str, templates: set[int]) -> str:
-    """Text of the article, or of the whole page if it marks none, without template parts."""
-    root, out = parse(page), []
-    marks(root)
+def _text(root: Part, templates: set[int]) -> str:
+    out: list[str] = []
     articles = _articles(root)
     for part in articles or [root]:
         _write(part, templates, out, 2 if articles else 1)
     return " ".join("".join(out).split())
 
 
+def main_text(page: str, templates: set[int]) -> str:
+    """Text of the article, or of the whole page if it marks none, without template parts."""
+    root = parse(page)
+    marks(root)
+    return _text(root, templates)
+
+
 def _marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [marks(parse(page.as_py() or "")) for page in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["key", "host", "marks"])
+        texts, found = [], []
+        for page in batch.column(2):
+            root = parse(page.as_py() or "")
+            found.append([PAGE, *marks(root)])
+            texts.append(xxhash.xxh3_64_intdigest(_text(root, set()).encode("utf-8", "replace")) - (1 << 63))
+        columns = [batch.column(0), batch.column(1), pa.array(texts, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "host", "text", "marks"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +191,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``page_id, url, html``."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
-    found = keyed.select("key", "host", "html").mapInArrow(_marks_of, "key long, host string, marks array<long>")
+    found = keyed.select("key", "host", "html").mapInArrow(_marks_of, "key long, host string, text long, marks array<long>")
     ensure_checkpoint_dir(pages.sparkSession)
-    rows = found.select("key", "host", F.explode("marks").alias("mark")).checkpoint()
-    n_pages = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = rows.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
+    rows = found.select("key", "host", "text", F.explode("marks").alias("mark")).checkpoint()
+    counts = rows.groupBy("host", "mark").agg(F.countDistinct("text").alias("n"))
+    n_pages = counts.where(F.col("mark") == PAGE).select("host", F.col("n").alias("pages"))
+    recurring = counts.where((F.col("mark") != PAGE) & (F.col("n") >= MIN_PAGES))
     templates = recurring.join(n_pages, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "mark")
     of_page = rows.join(templates, ["host", "mark"]).groupBy("key").agg(F.collect_set("mark").alias("templates"))
     texts = keyed.join(of_page, "key", "left").select("page_id", "url", "html", "templates").mapInArrow(_texts, "page_id long, url string, text string")

@@ -42,3 +42,10 @@ def test_templates_go_and_sentences_stay(spark):
     want = [(i, f"Same opening. Story {i}", 21) for i in range(8)] + [(50, "Home Archive x", 14), (51, "", 0), (52, "", 0), (52, "", 0)]
     assert got == want
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    box = "<div>Home</div>"
+    rows = [(i, f"https://site.example/{i}", f"<body>{box}<div>Story {max(i, 10)}</div></body>") for i in range(20)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {max(i, 10)}" for i in range(20)}
