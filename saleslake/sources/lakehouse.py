@@ -81,6 +81,33 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
+    def replace_partition(self, layer: str, table: str, partition: dict[str, str], df: DataFrame) -> None:
+        """Make ``df`` the whole content of one stored partition; others stay untouched.
+
+        ``partition`` maps partition columns to their value as SQL text, such
+        as ``DATE'2022-09-01'``. The other columns are matched by name. ``df``
+        must not read this partition. A single partition keeps its old rows
+        until the new ones are written. With only the leading partition
+        columns given, everything below them is cleared first.
+        """
+        rest = [c for c in self.columns(layer, table) if c not in partition]
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.prefix}{layer}.{table}") if c.isPartition]
+        view = f"rows_{uuid.uuid4().hex[:12]}"
+        if len(partition) < len(parts) or df.isEmpty():
+            mode, values = "static", ""
+            spec = [f"`{c}` = {partition[c]}" if c in partition else f"`{c}`" for c in parts]
+        else:
+            mode, values = "dynamic", "".join(f", {partition[c]}" for c in parts)
+            spec = [f"`{c}`" for c in parts]
+        df.select(*rest).createOrReplaceTempView(view)
+        before = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(layer, table)} PARTITION ({', '.join(spec)}) SELECT *{values} FROM {view}")
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+            self.spark.catalog.dropTempView(view)
+
     def append(self, layer: str, table: str, df: DataFrame, schema: StructType) -> None:
         """Append rows matched to the table's columns by name."""
         self.ensure(layer, table, schema)
