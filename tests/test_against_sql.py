@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from saleslake.operators.merge import MergeConflictError
-from saleslake.plans import analytics, corrections, customers, quality, reports
+from saleslake.plans import analytics, corrections, customers, quality, reports, residence
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -23,6 +23,7 @@ CASES = {
     "dump_change_log": (customers.dump_change_log, customers.DUMP_CHANGE_LOG_SQL),
     "sales_without_resends": (corrections.sales_without_resends, corrections.SALES_WITHOUT_RESENDS_SQL),
     "canonical_state_tv_counts": (corrections.canonical_state_tv_counts, corrections.CANONICAL_STATE_TV_COUNTS_SQL),
+    "sales_state_at_purchase": (residence.sales_state_at_purchase, residence.SALES_STATE_AT_PURCHASE_SQL),
     "product_sales": (reports.product_sales, reports.PRODUCT_SALES_SQL),
     "sales_in_report_days": (reports.sales_in_report_days, reports.SALES_IN_REPORT_DAYS_SQL),
     "buyers_in_age_band": (reports.buyers_in_age_band, reports.BUYERS_IN_AGE_BAND_SQL),

@@ -1,5 +1,6 @@
 """Streams over files that arrive in two waves, stopped and resumed, against the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -189,3 +190,29 @@ def test_old_files_are_loaded_in_later_runs(spark, tmp_path):
         os.utime(path, (time.time() - days * 86400,) * 2)
         load_new_sales_files(spark, f"{tmp_path}/in/*/*.csv", f"{tmp_path}/out", f"{tmp_path}/progress")
     assert sorted(r.client_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["new", "old"]
+
+
+def test_held_sales_are_released_in_any_order_of_arrival(spark, scratch):
+    # Made-up landed lines. Buyer 1 is known before the sale, 2 after it, 3 never; 2's line is read twice.
+    from saleslake.schemas import LANDED_CUSTOMERS, LANDED_SALES
+    from saleslake.streaming import held
+
+    def at(day):
+        return dt.datetime(2022, 9, day)
+
+    sales = [[("1", "2022-09-02", "TV", "5", "d", "a.csv", 2, at(3)), ("2", "2022-09-02", "TV", "$6", "d", "a.csv", 3, at(3))],
+             [("2", "2022-09-02", "TV", "$6", "d", "a.csv", 3, at(3)), ("3", "x", None, None, "d", "a.csv", 4, at(3)), (None, None, None, None, "d", "a.csv", 5, at(3))]]
+    customers = [[("2", "A", "B", None, None, None, "c", "c.csv", 2, at(9))], [("1", "A", "B", None, None, None, "b", "b.csv", 2, at(1)), ("2", "A", "B", None, None, None, "b", "b.csv", 3, at(7))]]
+    want = {(2, "1", at(3), False), (3, "2", at(7), True)}
+    for order in ("sscc", "ccss", "scsc"):
+        base = f"{scratch}/held-{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame([], LANDED_SALES).write.parquet(f"{base}/s")
+        spark.createDataFrame([], LANDED_CUSTOMERS).write.parquet(f"{base}/c")
+        waiting = {"s": list(sales), "c": list(customers)}
+        for side in order:
+            rows = spark.createDataFrame(waiting[side].pop(0), LANDED_SALES if side == "s" else LANDED_CUSTOMERS)
+            rows.coalesce(1).write.mode("append").parquet(f"{base}/{side}")
+            query = held.start_releasing_sales(ss.landed_sales_stream(spark, f"{base}/s"), cs.landed_customers_stream(spark, f"{base}/c"), f"{base}/out", f"{base}/cp")
+            query.awaitTermination()
+        got = held.released_sales(spark, f"{base}/out").collect()
+        assert len(got) == 2 and {(r.line_no, r.client_id, r.released_at, r.was_held) for r in got} == want
