@@ -20,6 +20,7 @@ from saleslake.functions.text import (
     digits_only,
     first_name_of,
     is_blank,
+    keyed_digest,
     last_name_of,
     name_tokens,
     normal_form,
@@ -35,6 +36,7 @@ __all__ = [
     "digits_only",
     "first_name_of",
     "is_blank",
+    "keyed_digest",
     "last_name_of",
     "month_start",
     "name_tokens",

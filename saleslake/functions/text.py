@@ -4,6 +4,8 @@ All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation and run on the JVM.
 """
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +63,11 @@ def first_name_of(c) -> Column:
 def last_name_of(c) -> Column:
     """Token 2 of the full name, NULL when the name has one token."""
     return F.get(name_tokens(c), 1)
+
+
+def keyed_digest(c, secret: bytes) -> Column:
+    """HMAC-SHA-256 of a text as lowercase hex: a pseudonym nobody can compute or trace back without the secret."""
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    message = F.encode(col_of(c), "UTF-8")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
