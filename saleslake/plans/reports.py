@@ -300,6 +300,18 @@ TV_STATE_COUNTS_SQL = f"WITH {CHAIN_SQL}, {_PAIRS_SQL} SELECT state, total_sales
 GOLD_CUSTOMERS_SQL = f"WITH {CHAIN_SQL} SELECT * FROM gold"
 
 
+def agreed_births(profiles: DataFrame) -> DataFrame:
+    """``email, birth_date`` per profile e-mail; NULL where its profiles disagree or one lacks a date."""
+    dates = profiles.where(F.col("email").isNotNull()).groupBy("email").agg(
+        F.min("birth_date").alias("_lo"),
+        F.max("birth_date").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count("birth_date").alias("_dated"),
+    )
+    agreed = (F.col("_lo") == F.col("_hi")) & (F.col("_n") == F.col("_dated"))
+    return dates.select("email", F.when(agreed, F.col("_lo")).alias("birth_date"))
+
+
 def once_per_sale_counts(
     sales: DataFrame, snapshot: DataFrame, profiles: DataFrame, **params
 ) -> DataFrame:
@@ -310,20 +322,7 @@ def once_per_sale_counts(
     date) the birth date is unknown and the sale cannot qualify.
     """
     p = {**TV_REPORT, **params}
-    births = (
-        profiles.where(F.col("email").isNotNull())
-        .groupBy("email")
-        .agg(
-            F.min("birth_date").alias("_lo"),
-            F.max("birth_date").alias("_hi"),
-            F.count(F.lit(1)).alias("_n"),
-            F.count("birth_date").alias("_dated"),
-        )
-        .select(
-            "email",
-            F.when((F.col("_lo") == F.col("_hi")) & (F.col("_n") == F.col("_dated")), F.col("_lo")).alias("birth_date"),
-        )
-    )
+    births = agreed_births(profiles)
     buyers = snapshot.select("client_id", "email", "state").join(births, "email").where(F.col("birth_date").isNotNull())
     per_year = (
         sales.where(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 PURCHASE_ROWS = "purchase_rows"
 CUSTOMER_ROWS = "customer_rows"
 PROFILE_LINES = "profile_lines"
+WEB_ORDERS = "web_orders"
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,7 @@ def customer_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def profile_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return read_feed(spark, feeds_dir, PROFILE_LINES)
+
+
+def web_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return read_feed(spark, feeds_dir, WEB_ORDERS)

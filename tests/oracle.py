@@ -14,7 +14,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("purchase_rows", "customer_rows", "profile_lines", "customer", "nation", "lineitem", "orders", "part")
+FEEDS = ("purchase_rows", "customer_rows", "profile_lines", "web_orders", "customer", "nation", "lineitem", "orders", "part")
 
 
 def duck(feeds_dir: str):

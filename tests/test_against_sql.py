@@ -7,7 +7,7 @@ repeated keys).
 import pytest
 
 from saleslake.operators.merge import MergeConflictError
-from saleslake.plans import analytics, churn, corrections, customers, quality, reports, residence
+from saleslake.plans import analytics, churn, corrections, customers, mistyped, quality, reports, residence
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -25,6 +25,7 @@ CASES = {
     "canonical_state_tv_counts": (corrections.canonical_state_tv_counts, corrections.CANONICAL_STATE_TV_COUNTS_SQL),
     "sales_state_at_purchase": (residence.sales_state_at_purchase, residence.SALES_STATE_AT_PURCHASE_SQL),
     "churn_risk": (churn.churn_risk, churn.CHURN_RISK_SQL),
+    "mistyped_email_matches": (mistyped.mistyped_email_matches, mistyped.MISTYPED_EMAIL_MATCHES_SQL),
     "product_sales": (reports.product_sales, reports.PRODUCT_SALES_SQL),
     "sales_in_report_days": (reports.sales_in_report_days, reports.SALES_IN_REPORT_DAYS_SQL),
     "buyers_in_age_band": (reports.buyers_in_age_band, reports.BUYERS_IN_AGE_BAND_SQL),
