@@ -15,6 +15,7 @@ NULL and empty texts are one piece that holds the end id alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,13 +32,15 @@ from saleslake.session import ensure_checkpoint_dir
 CAPACITY = 1024
 END_ID = 2
 CACHE_WORDS = 1_000_000
+MIXED_SPACE = re.compile(r" \s|\s |^ | $")
 
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit bytes, with repeated words looked up.
 
     A single space between two visible characters always begins a token, so
-    texts are encoded word by word; texts with double spaces go in whole.
+    texts are encoded word by word. Texts where a space meets other white
+    space, such as a tab, a line end or a no-break space, go in whole.
     """
 
     def __init__(self, path: str):
@@ -64,7 +67,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if "  " in text or text[0] == " " or text[-1] == " ":
+        if MIXED_SPACE.search(text):
             return self._encode([text])[0]
         first, *rest = text.split(" ")
         if len(self.known) > CACHE_WORDS:

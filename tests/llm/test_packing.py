@@ -55,3 +55,12 @@ def test_best_fit_fills_sequences():
             assert used[sequence] == offset
             used[sequence] += length
     assert len(used) < 1.01 * lengths.sum() / 1024 and max(used.values()) <= 1024
+
+
+def test_white_space_next_to_spaces(texts):
+    draw = np.random.default_rng(9)
+    parts = ["a", "word", "é", "7", "!", " ", " ", " ", "\t", "\n", "\r\n", "　", " ", "\x1c", "\x85"]
+    tokenizer = Tokenizer.from_file(PATH)
+    rows = [(0, "a     b"), *((i, "".join(draw.choice(parts, draw.integers(1, 25)))) for i in range(1, 2000))]
+    want = {i: zlib.crc32(np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()) for i, text in rows}
+    assert {r.doc_id: r.ids_crc32 for r in pack(texts(rows), PATH).collect()} == want
