@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.contamination import contamination
+from saleslake.llm.contamination import without_contaminated
 from saleslake.llm.line_dedup import without_repeated_lines
 from saleslake.llm.near_duplicates import near_duplicate_groups
 from saleslake.llm.packing import pack
@@ -40,8 +40,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated").select(F.col("doc_id").alias("_found"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    return without_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

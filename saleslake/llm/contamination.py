@@ -56,6 +56,11 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: words, words inside item windows, and the items found."""
+    return _judged(documents, items).drop("text_key")
+
+
+def _judged(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The result of :func:`contamination` with a hash of each text."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     wanted = item_windows(items).checkpoint()
@@ -81,11 +86,11 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
                 )
                 bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(words.count, pa.int64()), pa.ListArray.from_arrays(bounds, hits)],
-                    names=["doc_id", "n_words", "hits"],
+                    [*(c.slice(first, len(texts)) for c in (batch.column(0), batch.column(2))), pa.array(words.count, pa.int64()), pa.ListArray.from_arrays(bounds, hits)],
+                    names=["doc_id", "text_key", "n_words", "hits"],
                 )
 
-    scanned = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, n_words long, hits array<struct<{_WINDOWS.replace(' ', ':').replace(',:', ',')}>>")
+    scanned = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(run, f"doc_id long, text_key long, n_words long, hits array<struct<{_WINDOWS.replace(' ', ':').replace(',:', ',')}>>")
     scanned = scanned.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     hits = scanned.select("row", F.inline("hits")).join(wanted, ["fingerprint", "shared", "length"])
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end"))
@@ -107,9 +112,17 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
         F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items_found), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
+        "text_key",
     )
 
 
+def without_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no part of an item; others with the same doc_id don't matter."""
+    found = _judged(documents, items).where("contaminated").select(F.col("doc_id").alias("_found"), F.col("text_key").alias("_key")).distinct()
+    same = documents["doc_id"].cast("long").eqNullSafe(found["_found"]) & (F.xxhash64(documents["text"]) == found["_key"])
+    return documents.join(found, same, "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of the whole ``documents`` table by ``benchmark``."""
     return contamination(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
