@@ -10,7 +10,7 @@ the search in proportion to what recurs:
 1. Count the hashes and keep the recurring ones.
 2. Find the first place of every distinct passage with a recurring hash.
    Where passages with one hash differ, look at their windows one by one.
-3. Spread the documents over blocks of bounded size. Each block gets one
+3. Spread the documents that hold a recurring phrase over blocks of bounded size. Each block gets one
    instance of every recurring phrase in it, compiles them into an automaton
    and streams its documents through to find every occurrence. Those after the
    phrase's first place are removed.
@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,16 +199,38 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     )
 
 
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents that lose nothing, with their words joined by one space."""
+    for batch in batches:
+        kept = [b" ".join((text.as_py() or b"").split()) for text in batch.column(1).cast(pa.binary())]
+        counts = [text.count(b" ") + 1 if text else 0 for text in kept]
+        columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array([0] * len(kept), pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
+
+
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """Per document: words, removed words, and the ``kept`` words joined by one space."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(total // BLOCK_BYTES + 1))
-    phrases = recurring_phrases(documents).withColumn("block", blocks)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    result = "doc_id long, n_words long, n_removed long, kept string"
+    phrases = recurring_phrases(documents).checkpoint()
+    key = F.xxhash64("doc_id", "text_key")
+    known = spark.sparkContext.broadcast(sieve.build(phrases.select(key)))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(keys: pd.Series) -> pd.Series:
+        return pd.Series(sieve.holds(known.value, keys.to_numpy().view(np.uint64)))
+
+    texts = _keyed(documents).withColumn("key", key)
+    # Documents without a recurring phrase stay where they are.
+    whole = texts.where(~may_repeat("key")).select("doc_id", "text").mapInArrow(_whole, result)
+    searched = texts.where(may_repeat("key"))
+    total = searched.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(key, F.lit(total // BLOCK_BYTES + 1)).alias("block")
     place = F.min(F.struct("doc_id", "text_key", "start")).alias("place")
-    phrases = phrases.groupBy("block", "size", "first_doc", "first_key", "first_start").agg(place).select("*", "place.*")
-    texts = _keyed(documents).withColumn("block", blocks)
-    return texts.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
+    one_each = phrases.groupBy(block, "size", "first_doc", "first_key", "first_start").agg(place).select("*", "place.*")
+    searched = searched.select("doc_id", "text_key", "text", block)
+    return searched.groupBy("block").cogroup(one_each.groupBy("block")).applyInArrow(_remove, result).unionByName(whole)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""A bitmap of fixed size that lets most rows without a partner stay out of a shuffle.
+"""A bitmap of bounded size that lets most rows without a partner stay out of a shuffle.
 
-The bitmap has the same size whatever the input, so it may go to every task.
-A set bit only means "maybe": the join that follows decides. When a very
-large input fills the bitmap, more rows pass and results stay the same.
+The bitmap grows with the number of hashes in it, but never beyond ``BITS``
+(16 MB), so it may go to every task. A set bit only means "maybe": the join
+that follows decides. When a very large input fills the bitmap, more rows
+pass and results stay the same.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 24
+BITS = 1 << 27
+LEAST_BITS = 1 << 20
 
 
 def build(hashes: DataFrame) -> np.ndarray:
@@ -25,12 +27,13 @@ def build(hashes: DataFrame) -> np.ndarray:
         .agg(F.bit_or("bits").alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(BITS // 64, np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    size = min(BITS, max(LEAST_BITS, 1 << (64 * words.num_rows).bit_length())) // 64
+    bitmap = np.zeros(size, np.uint64)
+    np.bitwise_or.at(bitmap, words["word"].to_numpy() & (size - 1), words["bits"].to_numpy().view(np.uint64))
     return bitmap
 
 
 def holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit ``hashes`` may have been in the input."""
-    words = bitmap[(hashes & np.uint64(BITS // 64 - 1)).astype(np.int64)]
+    words = bitmap[(hashes & np.uint64(len(bitmap) - 1)).astype(np.int64)]
     return ((words >> (hashes >> np.uint64(58))) & np.uint64(1)).astype(bool)
