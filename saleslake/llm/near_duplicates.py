@@ -7,7 +7,8 @@ make a band, and texts with an equal band share a bucket.
 
 Texts with equal sets are one node. Within a bucket, nodes are first compared
 only with two centres, its smallest and its largest node, so pairs grow with
-the bucket's size, not its square. Buckets whose nodes are then still in different groups may
+the bucket's size, not its square. Each node starts with the smallest of its
+centres; others are compared only where that left the two apart. Buckets whose nodes are then still in different groups may
 hide further links. For their nodes, all pairs across groups that can reach
 the threshold are found exactly: such sets share one of their rarest
 shingles. Every link is confirmed by the exact overlap of both sets.
@@ -116,9 +117,22 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of a bucket's centres and its other nodes."""
-    pairs = shared.select("node", "n", F.explode("centres").alias("centre")).where((F.col("node") != F.col("centre.node")) & _similar_size("n", "centre.n"))
-    return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    """Distinct pairs of a ``node`` and a ``centre`` of one of its buckets."""
+    pairs = shared.select("node", "n", F.explode("centres").alias("centre"))
+    return pairs.where((F.col("node") != F.col("centre.node")) & _similar_size("n", "centre.n")).select("node", F.col("centre.node").alias("centre")).distinct()
+
+
+def _centre_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed links that join all nodes which any of the ``pairs`` joins."""
+    nearest = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
+    links = _confirmed(nearest.toDF("a", "b"), sets).checkpoint()
+    roots = component_roots(links).checkpoint()
+    rooted = pairs
+    for end in ("node", "centre"):
+        rooted = rooted.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    apart = rooted.where(F.coalesce("node_root", "node") != F.coalesce("centre_root", "centre"))
+    rest = _confirmed(apart.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), sets)
+    return roots.toDF("src", "dst").unionByName(rest).checkpoint()
 
 
 def _open_nodes(shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -186,8 +200,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = sketched.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")).checkpoint()
     shared = _shared_buckets(nodes).checkpoint()
     sets = _sets_of(documents, nodes.select("node", "doc_id").join(shared, "node", "left_semi")).checkpoint()
-    edges = _confirmed(_centre_pairs(shared), sets).checkpoint()
-    first = component_roots(edges)
+    first = component_roots(_centre_links(_centre_pairs(shared).checkpoint(), sets))
     open_nodes = _open_nodes(shared, first).checkpoint()
     across = _confirmed(_pairs_across_groups(open_nodes, sets), sets)
     roots = component_roots(first.toDF("src", "dst").unionByName(across))
