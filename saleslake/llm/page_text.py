@@ -19,6 +19,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -39,10 +40,13 @@ CONTAINERS = frozenset("div section ul ol table dl details figure nav header foo
 HOLDS = {"article": 1, "main": 2}
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr del ins label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Classes, ids and roles of parts that are not the article: side words, alone or with words for a place or a box.
-_SIDE = "ads?|adverts?|advertisement|banner|sponsored|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|cookies?|consent|notice|newsletter|subscribe|comments?|related|share|social|footer|popup|modal"
-_BOX = "area|bar|block|bottom|box|buttons?|container|form|icons?|inner|items?|links?|list|main|posts?|primary|secondary|section|site|slot|top|unit|widget|wrap|wrapper"
-SIDE_NAME = re.compile(rf"(?<!\S)(?:(?:{_BOX}|[0-9]+)[_-]+)*+(?:{_SIDE})(?:[_-]+(?:{_SIDE}|{_BOX}|[0-9]+)(?![^\s_-]))*+(?!\S)", re.I)
+#: Words in classes, ids and roles of parts that are not the article.
+SIDE_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar "
+    "navigation newsletter notice popup promo related share sharing sidebar signup social sponsor sponsored subscribe subscription".split()
+)
+#: Words that say what a wrapper holds or lacks, as in has-sidebar or no-comments.
+ABOUT = frozenset("has no with without".split())
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -51,6 +55,12 @@ _TOKEN = re.compile(
 )
 
 
+@lru_cache(maxsize=1 << 14)
+def is_side(names: str) -> bool:
+    """Whether one of the space-separated names is that of a part beside the article."""
+    return any(SIDE_WORDS.intersection(words) and not ABOUT.intersection(words) for words in (re.split("[_-]+", name) for name in names.lower().split()))
+
+
 class Part:
     """An element: its name, its texts and parts in order."""
 
@@ -59,7 +69,7 @@ class Part:
     def __init__(self, name: str, attributes: str = ""):
         self.name = name
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-        self.dropped = name in DROPPED or bool(names and name not in ("html", "body", "article", "main") and SIDE_NAME.search(names))
+        self.dropped = name in DROPPED or bool(names and name not in ("html", "body", "article", "main") and is_side(names))
         self.content: list[str | Part] = []
         self.mark = 0
         self.holds = 0
@@ -198,7 +208,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     n_pages = counts.where(F.col("mark") == PAGE).select("host", F.col("n").alias("pages"))
     recurring = counts.where((F.col("mark") != PAGE) & (F.col("n") >= MIN_PAGES))
     templates = recurring.join(n_pages, "host").where(F.col("n") >= MIN_SHARE * F.col("pages")).select("host", "mark")
-    of_page = rows.join(templates, ["host", "mark"]).groupBy("key").agg(F.collect_set("mark").alias("templates"))
+    of_page = rows.where(F.col("mark") != PAGE).join(templates, ["host", "mark"]).groupBy("key").agg(F.collect_set("mark").alias("templates"))
     texts = keyed.join(of_page, "key", "left").select("page_id", "url", "html", "templates").mapInArrow(_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

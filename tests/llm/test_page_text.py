@@ -15,6 +15,8 @@ from saleslake.llm.page_text import main_text, page_texts
         ("<form id='page'><nav>n</nav><main>a</main></form><div class='related'><article>no</article></div>", "a"),
         ("<div class='sidebar'><article>a</article></div>", "a"),
         ("<div>a</div><aside><article>no</article></aside>", "a"),
+        ("<article>a" + "".join(f"<div class='{name}'>no</div>" for name in ("comment-thread", "reader-comments", "newsletter-signup", "advertisement-label", "sponsored-content", "related-articles", "adsbygoogle", "x Site_Notice")) + "b</article>", "a b"),
+        ("<div class='with-sidebar'>a<p class='shared adverbs'>b</p></div>", "a b"),
         ("plain &lt;text&gt; &#233;", "plain <text> é"),
         ("<p>a</i></p></div>b < c <p title='>'>d", "a b < c d"),
         ('<p class="x>a</p>', "a"),
