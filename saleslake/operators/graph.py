@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from saleslake.session import ensure_checkpoint_dir
 
+LINKS_PER_PART = 1_000_000
+
 
 def _link(pairs: DataFrame, least: DataFrame) -> DataFrame:
     """(node, least) for every neighbour of ``src`` and its smallest known node."""
@@ -40,12 +42,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
+        # Few links in many parts would cost more in files than in data.
+        parts = state[0] // LINKS_PER_PART + 1
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         least = both.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
         large = _link(both.where("dst > src"), least).distinct()
         least = large.groupBy("src").agg(F.min("dst").alias("least"))
         own = least.select("src", F.col("least").alias("dst"))
-        links = _link(large, least).unionByName(own).distinct().checkpoint()
+        links = _link(large, least).unionByName(own).distinct().coalesce(parts).checkpoint()
     roots = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
 
