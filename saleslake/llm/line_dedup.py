@@ -5,7 +5,8 @@ A window is ``RUN`` consecutive non-blank lines, or fewer that together hold
 windows whose fingerprint recurs take part in the search. A window that also
 starts earlier (smaller doc_id, or earlier in the same text) is deleted; all
 deleted windows of a text together are the repeated runs, extended both ways
-as far as they match. Lines are compared without outer spaces, on the input,
+as far as they match. A run of fewer than ``LEAST`` words stays, such as the
+closing braces of a function. Lines are compared without outer spaces, on the input,
 not on what is left. Everything is DataFrame expressions.
 
 NULL texts have no lines and stay NULL. Texts without a window are unchanged.
@@ -17,13 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.session import ensure_checkpoint_dir
 
 RUN = 3
 WORDS = 50
+LEAST = 10
 #: Between words; scripts written without spaces (Thai to Khmer, kana, Han) count every character as one.
 _BORDER = r" +|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])(?! |$)"
 
@@ -45,7 +47,7 @@ def _full_lines(text: Column) -> Column:
 
 
 def _windows(full: Column) -> Column:
-    """First line, fingerprint, its line, hash and line numbers of every window."""
+    """First line, fingerprint, its line, hash and lines of every window."""
 
     def of_length(n: int) -> Column:
         def lines(at: Column) -> list[Column]:
@@ -56,7 +58,7 @@ def _windows(full: Column) -> Column:
             least = F.array_min(F.array(*[x["h"] for x in run]))
             line = F.coalesce(*[F.when(x["h"] == least, x["i"]) for x in run])
             return F.struct(
-                at.alias("at"), least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[x["i"] for x in run]).alias("lines")
+                at.alias("at"), least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[F.struct(x["i"], x["words"]) for x in run]).alias("lines")
             )
 
         starts = F.when(F.size(full) >= n, F.sequence(F.lit(0), F.size(full) - n)).otherwise(F.array().cast("array<int>"))
@@ -80,7 +82,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     candidates = rows.join(recurring, "fingerprint", "left_semi").select("window", "lines", place.alias("place"))
     first = candidates.groupBy("window").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = candidates.join(first, "window").where("place > first")
-    return later.groupBy("place.doc", "place.text_key").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("repeated"))
+    lines = later.select("place.doc", "place.text_key", "place.at", F.posexplode("lines").alias("j", "line"))
+    lines = lines.select("doc", "text_key", (F.col("at") + F.col("j")).alias("nth"), "line.*").distinct()
+    text = Window.partitionBy("doc", "text_key")
+    runs = lines.withColumn("run", F.col("nth") - F.row_number().over(text.orderBy("nth")))
+    long = runs.withColumn("words", F.sum("words").over(Window.partitionBy("doc", "text_key", "run"))).where(F.col("words") >= LEAST)
+    return long.groupBy("doc", "text_key").agg(F.collect_list("i").alias("repeated"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 from saleslake.llm.contamination import contamination
-from saleslake.llm.line_dedup import RUN, without_repeated_lines
+from saleslake.llm.line_dedup import LEAST, RUN, without_repeated_lines
 from saleslake.llm.near_duplicates import near_duplicate_groups
 from saleslake.llm.quality_rules import keep_good, rule_report
 
@@ -74,6 +74,29 @@ def test_contamination(spark, texts):
     assert not contamination(texts(rows), benchmark.limit(0)).where("contaminated").count()
 
 
+def test_contamination_with_few_words(spark, texts):
+    # So few different words that least hashes tie within windows and windows recur within texts.
+    draw = random.Random(8)
+    some = lambda n, kinds: [f"v{draw.randrange(kinds)}" for _ in range(n)]
+    items = [(i, some(draw.choice([1, 4, 5, 9, 10, 11, 14, 40]), 2 + i % 5)) for i in range(30)]
+    rows = [(i, some(draw.randrange(40), 2 + i % 5)) for i in range(150)]
+    for i in range(0, 150, 3):
+        item = items[i % 30][1]
+        rows[i][1][5:5] = item[draw.randrange(3) :]
+    got = {r.doc_id: (r.n_hit, r.n_items) for r in contamination(texts([(i, " ".join(t)) for i, t in rows]), spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")).collect()}
+    want = {}
+    for doc_id, words in rows:
+        hit, found = set(), set()
+        for item_id, item in items:
+            size = min(10, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}
+            at = [i for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in windows]
+            hit |= {i + j for i in at for j in range(size)}
+            found |= {item_id} if at else set()
+        want[doc_id] = (len(hit), len(found))
+    assert got == want
+
+
 def test_line_dedup(texts):
     draw = random.Random(5)
     rows = [(i, "\n".join(draw.choice(["", " "]) if draw.random() < 0.1 else f"line {draw.randrange(9)}" for _ in range(draw.randrange(1, 25)))) for i in range(60)]
@@ -87,6 +110,14 @@ def test_line_dedup(texts):
             if key in seen:
                 dead[doc_id, text] |= {n for _, n in full[i : i + RUN]}
             seen.add(key)
+        run = []
+        for line, n in [*full, ("", None)]:
+            if n in dead[doc_id, text]:
+                run.append((line, n))
+                continue
+            if sum(len(line.split()) for line, _ in run) < LEAST:
+                dead[doc_id, text] -= {n for _, n in run}
+            run = []
     want = Counter((i, None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in dead[i, t])) for i, t in rows)
     got = without_repeated_lines(texts(rows))
     assert Counter((r.doc_id, r.text) for r in got.collect()) == want and any(dead.values())
@@ -105,6 +136,13 @@ def test_line_dedup_of_short_runs_with_many_words(texts):
     assert got == want
 
 
+def test_line_dedup_keeps_short_runs(texts):
+    ending = "            }\n        }\n    }\n"
+    rows = [(1, f"first();\n{ending}"), (2, f"second();\n{ending}"), (3, f"third();\n{ending}return the sum of all the values\n"), (4, f"fourth();\n{ending}return the sum of all the values\n")]
+    got = {r.doc_id: r.text for r in without_repeated_lines(texts(rows)).collect()}
+    assert got == dict(rows[:3]) | {4: "fourth();\n"}
+
+
 def expected_groups(rows):
     sets = []
     for _, text in rows:

@@ -18,3 +18,14 @@ def test_documents_across_blocks(spark, tmp_path, monkeypatch, block):
         ("a", 0, 0, 2, True), ("a", 1, 3, 0, True), ("a", 2, 4, 1, True), ("a", 3, 6, 9, True),
         ("b", 0, 0, 0, True), ("c", 0, 0, 2, True), ("c", 1, 3, 1, False), ("d", 0, 0, 2, False), ("f", 0, 0, 1, True),
     ]
+
+
+def test_file_beyond_two_gib(spark, tmp_path):
+    # A sparse file: all ids are 0 but for the separators written below.
+    with open(tmp_path / "large", "wb") as file:
+        file.truncate((2 << 30) + 10)
+        for at in (7, (1 << 30) + 2):
+            file.seek(2 * at)
+            file.write(b"\1\0")
+    got = [tuple(r)[1:] for r in token_counts.document_lengths(spark, str(tmp_path), 1).orderBy("nth").collect()]
+    assert got == [(0, 0, 7, True), (1, 8, (1 << 30) - 6, True), (2, (1 << 30) + 3, 2, False)]
