@@ -108,6 +108,19 @@ class Lakehouse:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
             self.spark.catalog.dropTempView(view)
 
+    def replace_given_partitions(self, layer: str, table: str, df: DataFrame) -> None:
+        """Make ``df`` the whole content of the partitions that it has rows for; others stay untouched.
+
+        ``df`` holds the table's columns in order and must not read these
+        partitions, unless through a checkpoint.
+        """
+        before = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            df.write.insertInto(self.name(layer, table), overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
     def append(self, layer: str, table: str, df: DataFrame, schema: StructType) -> None:
         """Append rows matched to the table's columns by name."""
         self.ensure(layer, table, schema)
