@@ -31,12 +31,16 @@ REACH = WINDOW - GRAM
 _RUNS = "fingerprint long, length int, at int, around array<long>"
 
 
-def _selected(words: Words) -> np.ndarray:
-    """Where the last least ``GRAM``-word run of any window of a text starts."""
+def _selected(words: Words, bitmap: np.ndarray | None = None) -> np.ndarray:
+    """Where the last least ``GRAM``-word run of any window starts; with ``bitmap``, only runs that it may hold."""
     if not len(words.hash):
         return np.zeros(0, np.int64)
     runs, at = words.grams(GRAM), np.flatnonzero(words.left >= WINDOW)
-    least, last = sliding_min(runs, REACH + 1)[at], np.zeros(len(at), np.int64)
+    least = sliding_min(runs, REACH + 1)[at]
+    if bitmap is not None:
+        maybe = sieve.holds(bitmap, least)
+        at, least = at[maybe], least[maybe]
+    last = np.zeros(len(at), np.int64)
     for step in range(REACH + 1):
         last = np.where(runs[at + step] == least, at + step, last)
     return np.unique(last)
@@ -103,7 +107,7 @@ def _judged(documents: DataFrame, items: DataFrame) -> DataFrame:
                 none = np.zeros(0, np.int64)
                 text, found = [none], [_runs(words, none, none.view(np.uint64), WINDOW, beyond=0)]
                 for length in lengths:
-                    at = _selected(words) if length == WINDOW else np.flatnonzero(words.left >= length)
+                    at = _selected(words, bitmap.value) if length == WINDOW else np.flatnonzero(words.left >= length)
                     fingerprint = words.grams(GRAM if length == WINDOW else length)[at]
                     maybe = sieve.holds(bitmap.value, fingerprint)
                     text.append(words.text[at[maybe]])

@@ -54,3 +54,35 @@ def test_credentials_are_learnt_from_votes(texts):
 
 def test_no_votes():
     assert accepted_patterns({}) == []
+
+
+def test_kinds_without_a_fixed_pattern(texts):
+    # Made-up people, addresses and numbers, and look-alikes that are none.
+    draw = random.Random(4)
+    digits = lambda n: "".join(draw.choice("23456789") for _ in range(n))
+    given, family = ["Anna", "Peter", "Maria", "James", "Zoltan", "Aoife"], ["Miller", "O'Brien", "Weber-Lang", "Lopez", "Müller"]
+    person = lambda: f"{draw.choice(given)} {draw.choice(family)}"
+    street = lambda: f"{draw.randrange(1, 999)} {draw.choice(['Oak', 'Baker', 'Old Mill'])} {draw.choice(['Street', 'Ave', 'Road'])}"
+    wanted = {
+        "name": [lambda: ("Contact: ", person(), ", please."), lambda: ("ask for Dr. ", person(), " there"), lambda: ("é Patient: ", person(), " (42)")],
+        "address": [lambda: ("she lives at ", street(), ", Springfield 12345."), lambda: ("ship to ", street(), ", then call")],
+        "local_phone": [lambda: ("call me at ", f"({digits(3)}) {digits(3)}-{digits(4)}", " tonight"), lambda: ("phone: ", f"{digits(3)}-{digits(3)}-{digits(4)}", "")],
+        "id_number": [lambda: ("my SSN is ", f"1{digits(2)}-{digits(2)}-{digits(4)}", "."), lambda: ("passport no. ", f"C{digits(8)}", " expires")],
+    }
+    others = [
+        lambda: "The Great Gatsby and Old Mill Road are titles", lambda: f"in {draw.randrange(1900, 2000)} Germany had 12 Monkeys in cinemas",
+        lambda: f"part {digits(3)}-{digits(3)}-{digits(4)} fits", lambda: f"model X{digits(6)} and order 9{digits(2)}-{digits(2)}-{digits(4)} shipped", lambda: "no data here",
+    ]
+    rows, want = [], {}
+    for kind, makers in wanted.items():
+        for _ in range(60):
+            before, match, after = draw.choice(makers)()
+            want[len(rows)] = f"{kind}:{len(before)}:{len(before) + len(match)}"
+            rows.append((len(rows), before + match + after))
+    rows += [(len(rows) + i, draw.choice(others)()) for i in range(240)]
+    got = {r.doc_id: {x for x in r.spans.split(",") if x} for r in personal_data(texts(rows)).collect()}
+    for kind in wanted:
+        found = {(i, x) for i, xs in got.items() for x in xs if x.startswith(f"{kind}:")}
+        right = {(i, x) for i, x in want.items() if x.startswith(f"{kind}:")}
+        assert len(found & right) >= 0.9 * len(right), (kind, "recall", sorted(right - found)[:3])
+        assert len(found & right) >= 0.9 * len(found), (kind, "precision", [(rows[i][1], x) for i, x in sorted(found - right)[:5]])
