@@ -26,6 +26,8 @@ from saleslake.session import ensure_checkpoint_dir
 RUN = 3
 WORDS = 50
 LEAST = 10
+#: A line's number and words are kept as one value: number * _PACK + words.
+_PACK = 64
 #: Between words; scripts written without spaces (Thai to Khmer, kana, Han) count every character as one.
 _BORDER = r" +|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])(?! |$)"
 
@@ -58,7 +60,7 @@ def _windows(full: Column) -> Column:
             least = F.array_min(F.array(*[x["h"] for x in run]))
             line = F.coalesce(*[F.when(x["h"] == least, x["i"]) for x in run])
             return F.struct(
-                at.alias("at"), least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[F.struct(x["i"], x["words"]) for x in run]).alias("lines")
+                at.alias("at"), least.alias("fingerprint"), line.alias("line"), F.xxhash64(*[x["h"] for x in run]).alias("window"), F.array(*[x["i"].cast("long") * _PACK + x["words"] for x in run]).alias("lines")
             )
 
         starts = F.when(F.size(full) >= n, F.sequence(F.lit(0), F.size(full) - n)).otherwise(F.array().cast("array<int>"))
@@ -83,7 +85,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     first = candidates.groupBy("window").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = candidates.join(first, "window").where("place > first")
     lines = later.select("place.doc", "place.text_key", "place.at", F.posexplode("lines").alias("j", "line"))
-    lines = lines.select("doc", "text_key", (F.col("at") + F.col("j")).alias("nth"), "line.*").distinct()
+    lines = lines.select("doc", "text_key", (F.col("at") + F.col("j")).alias("nth"), F.expr(f"int(line div {_PACK})").alias("i"), (F.col("line") % _PACK).alias("words")).distinct()
     text = Window.partitionBy("doc", "text_key")
     runs = lines.withColumn("run", F.col("nth") - F.row_number().over(text.orderBy("nth")))
     long = runs.withColumn("words", F.sum("words").over(Window.partitionBy("doc", "text_key", "run"))).where(F.col("words") >= LEAST)
