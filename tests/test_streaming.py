@@ -216,3 +216,20 @@ def test_held_sales_are_released_in_any_order_of_arrival(spark, scratch):
             query.awaitTermination()
         got = held.released_sales(spark, f"{base}/out").collect()
         assert len(got) == 2 and {(r.line_no, r.client_id, r.released_at, r.was_held) for r in got} == want
+
+
+def test_held_lines_are_read_again_only_while_held(spark, scratch):
+    # Made-up landed lines of buyers 0 to 9; buyer 0 to 4 become known first, then 5; the others stay unknown.
+    from saleslake.schemas import LANDED_CUSTOMERS, LANDED_SALES
+    from saleslake.streaming import held
+
+    base, day = f"{scratch}/held-{uuid.uuid4().hex[:8]}", dt.datetime(2022, 9, 3)
+    spark.createDataFrame([(str(i), "2022-09-02", "TV", "5", "d", "a.csv", i, day) for i in range(10)], LANDED_SALES).write.parquet(f"{base}/s")
+    spark.createDataFrame([], LANDED_CUSTOMERS).write.parquet(f"{base}/c")
+    for known in ([], range(5), [5]):
+        people = [(str(i), None, None, None, None, None, "c", "c.csv", i, day) for i in known]
+        spark.createDataFrame(people, LANDED_CUSTOMERS).coalesce(1).write.mode("append").parquet(f"{base}/c")
+        held.start_releasing_sales(ss.landed_sales_stream(spark, f"{base}/s"), cs.landed_customers_stream(spark, f"{base}/c"), f"{base}/out", f"{base}/cp").awaitTermination()
+    stored = spark.read.parquet(f"{base}/out/lines").where("not released").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in stored if r["count"]][-2:] == [5, 4]
+    assert sorted(r.line_no for r in held.released_sales(spark, f"{base}/out").collect()) == list(range(6))
