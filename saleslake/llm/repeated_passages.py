@@ -29,7 +29,6 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,12 +162,13 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     texts = documents["text"].combine_chunks()
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
     ids, keys = documents["doc_id"].to_pylist(), documents["text_key"].to_pylist()
-    words = Words(texts.fill_null(""))
-    codes = np.unique(words.hash, return_inverse=True)[1].tolist()
+    parts = [Words(part) for _, part in slices(texts)]
+    first_word = np.concatenate([[0], *(words.count for words in parts)]).cumsum().tolist()
+    codes = np.unique(np.concatenate([words.hash for words in parts]), return_inverse=True)[1].tolist()
     row_of = {place: i for i, place in enumerate(zip(ids, keys))}
     automaton, first, size = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE), [], []
     for doc_id, key, start, n, *earlier in zip(*(phrases[c].to_pylist() for c in ("doc_id", "text_key", "start", "size", "first_doc", "first_key", "first_start"))):
-        at = int(words.first[row_of[doc_id, key]]) + start
+        at = first_word[row_of[doc_id, key]] + start
         phrase = tuple(codes[at : at + n])
         known = automaton.get(phrase, None)
         if known is None:
@@ -179,8 +179,9 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
             first[known] = min(first[known], _order(*earlier))
     if first:
         automaton.make_automaton()
-    data, removed, kept = words.data.tobytes(), [], []
-    for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+    removed, kept = [], []
+    for i, (words, data, row) in enumerate((words, data, row) for words in parts for data in [words.data.tobytes()] for row in range(len(words.count))):
+        a, b = first_word[i : i + 2]
         change = np.zeros(b - a + 1, np.int32)
         for end, k in automaton.iter(tuple(codes[a:b])) if first and b - a >= WINDOW else ():
             start = end - size[k] + 1
@@ -190,12 +191,12 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
         gone = np.cumsum(change[:-1]) > 0
         removed.append(int(gone.sum()))
         if removed[-1]:
-            left = np.flatnonzero(~gone) + a
+            left = np.flatnonzero(~gone) + words.first[row]
             kept.append(b" ".join([data[s:e] for s, e in zip(words.start[left].tolist(), words.end[left].tolist())]))
         else:
-            kept.append(b" ".join(data[words.offsets[i] : words.offsets[i + 1]].split()))
+            kept.append(b" ".join(data[words.offsets[row] : words.offsets[row + 1]].split()))
     return pa.table(
-        {"doc_id": documents["doc_id"], "n_words": pa.array(words.count, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+        {"doc_id": documents["doc_id"], "n_words": pa.array(np.diff(first_word), pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())}
     )
 
 
@@ -217,14 +218,15 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text_key")
     known = spark.sparkContext.broadcast(sieve.build(phrases.select(key)))
 
-    @F.pandas_udf("boolean")
-    def may_repeat(keys: pd.Series) -> pd.Series:
-        return pd.Series(sieve.holds(known.value, keys.to_numpy().view(np.uint64)))
+    def chosen(batches: Iterator[pa.RecordBatch], repeat: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sieve.holds(known.value, batch.column("key").to_numpy().view(np.uint64)) == repeat))
 
+    # One Python step for choosing and joining words: two would need twice the worker processes.
     texts = _keyed(documents).withColumn("key", key)
     # Documents without a recurring phrase stay where they are.
-    whole = texts.where(~may_repeat("key")).select("doc_id", "text").mapInArrow(_whole, result)
-    searched = texts.where(may_repeat("key"))
+    whole = texts.select("doc_id", "text", "key").mapInArrow(lambda batches: _whole(chosen(batches, False)), result)
+    searched = texts.mapInArrow(lambda batches: chosen(batches, True), texts.schema)
     total = searched.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(key, F.lit(total // BLOCK_BYTES + 1)).alias("block")
     place = F.min(F.struct("doc_id", "text_key", "start")).alias("place")

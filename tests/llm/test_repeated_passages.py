@@ -43,3 +43,8 @@ def test_repeated_passages(texts):
 def test_nothing_to_remove(texts):
     assert without_repeated_passages(texts([])).count() == 0
     assert not without_repeated_passages(texts(ODD)).where("n_removed > 0").count()
+
+
+def test_no_task_needs_two_python_steps_at_once(texts, capsys):
+    without_repeated_passages(texts(some_documents())).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
