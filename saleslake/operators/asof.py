@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from saleslake.session import ensure_checkpoint_dir
 
+# About as many rows are sorted by one task, however large the tables are.
+ROWS_PER_TASK = 500_000
 
 def join_last_before(
     rows: DataFrame, reference: DataFrame, key: str, time: str, order: Sequence[str], values: Sequence[str], partitions: int | None = None
@@ -50,8 +52,9 @@ def join_last_before(
         *[empty.cast(reference.schema[v].dataType).alias(f) for v, f in zip(values, found)], kept.alias("_row"),
     )
     place = ["_key", "_time", "_side", "_order", "_tie"]
-    slots = partitions or max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    ordered = left.unionByName(right).repartitionByRange(slots, *place).sortWithinPartitions(*place).select("_key", "_side", *found, "_row").checkpoint()
+    both = left.unionByName(right)
+    slots = partitions or max(spark.sparkContext.defaultParallelism, both.count() // ROWS_PER_TASK + 1)
+    ordered = both.repartitionByRange(slots, *place).sortWithinPartitions(*place).select("_key", "_side", *found, "_row").checkpoint()
     carried = ["_key", *found]
 
     def last_reference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from saleslake.operators import asof
 from saleslake.operators.asof import join_last_before
 from saleslake.plans.residence import with_state_at_purchase
 from tests.oracle import assert_same_rows
@@ -48,3 +49,12 @@ def test_state_of_the_purchase_day(spark):
     table = spark.createDataFrame(rows, "client_id string, purchase_date date, product_name string, price double")
     got = [tuple(r) for r in with_state_at_purchase(table, customers).collect()]
     assert_same_rows(got, [(*row, sale[2]) for row, sale in zip(rows, sales)])
+
+
+def test_large_tables_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(asof, "ROWS_PER_TASK", 100)
+    left = spark.range(2000).selectExpr("'a' AS key", "id AS time")
+    right = spark.range(0, 2000, 100).selectExpr("'a' AS key", "id AS time", "id AS value")
+    joined = join_last_before(left, right, "key", "time", ["value"], ["value"])
+    assert joined.rdd.getNumPartitions() > 20
+    assert all(r.value == r.time // 100 * 100 for r in joined.collect())
