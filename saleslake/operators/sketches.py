@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def distinct_sketch(col, lg_k: int = 14) -> Column:
     """Aggregate: a Theta sketch of the distinct non-NULL values of ``col``."""
@@ -70,6 +72,8 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     so the same seed and rows give the same sample however they are split.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    # Equal rows meet in parts of bounded size before they are counted.
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    copies = df.repartition(parts, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("_copy"), *columns), F.lit(1 << 40))
     return copies.where(drawn < int(fraction * (1 << 40))).select(*columns)

@@ -97,6 +97,13 @@ def test_sample_does_not_depend_on_partitions(spark):
     assert draws[0] == draws[1] and 800 < len(draws[0]) < 1200
 
 
+def test_sample_counts_copies_in_bounded_parts(spark, monkeypatch):
+    from saleslake.operators import sketches
+
+    monkeypatch.setattr(sketches, "ROWS_PER_TASK", 100)
+    assert sketches.bernoulli_sample(spark.range(2000), 0.5, 7).rdd.getNumPartitions() > 20
+
+
 def test_large_groups_stay_within_two_percent(spark):
     from saleslake.operators.sketches import distinct_estimate
 
