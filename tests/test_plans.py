@@ -46,3 +46,9 @@ def test_only_needed_columns_are_read(spark, sf001, capsys):
     text = plan_text(quality.orphan_sales(spark, sf001), capsys)
     assert "ReadSchema: struct<CustomerId:string>" in text
     assert "ReadSchema: struct<Id:string>" in text
+
+
+def test_repeat_buyers_keep_no_list_of_days(spark, sf001, capsys):
+    text = plan_text(analytics.repeat_buyers_by_product(spark, sf001), capsys)
+    # One shuffle by product and buyer, one by product.
+    assert text.count("ENSURE_REQUIREMENTS") == 2
