@@ -72,6 +72,32 @@ def test_stream_dedup_keeps_one_copy_per_line(spark, sf0001, sales_files, scratc
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_seen_line_ids_are_kept_on_disk(spark, sales_files, scratch):
+    base = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
+    os.makedirs(f"{base}/src")
+    os.link(sales_files[0], f"{base}/src/a.parquet")
+    for name, start in (("lines", ss.start_dedup_lines), ("alerts", ss.start_late_line_alerts)):
+        query = start(ss.landed_sales_stream(spark, f"{base}/src"), f"{base}/{name}", f"{base}/{name}-cp")
+        query.awaitTermination()
+        assert "rocksdbCommitFlushLatency" in query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(ss.STATE_STORE, None) is None
+
+
+def test_dedup_begun_with_ids_in_memory_resumes(spark, sales_files, scratch):
+    base = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
+    os.makedirs(f"{base}/src")
+    memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for name, store in (("a", memory), ("b", None)):
+        os.link(sales_files[0], f"{base}/src/{name}.parquet")
+        if store:
+            spark.conf.set(ss.STATE_STORE, store)
+        try:
+            ss.start_dedup_lines(ss.landed_sales_stream(spark, f"{base}/src"), f"{base}/out", f"{base}/cp").awaitTermination()
+        finally:
+            spark.conf.unset(ss.STATE_STORE)
+    assert spark.read.parquet(f"{base}/out").count() == spark.read.parquet(sales_files[0]).distinct().count()
+
+
 def test_stream_totals_and_daily_counts(spark, sf0001, sales_files, scratch):
     base = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
     lake = Lakehouse(spark, f"{base}/lake", prefix=f"s{uuid.uuid4().hex[:8]}_")
